@@ -13,12 +13,15 @@ STORED_COLUMNS = ["run_id", "run_at", "time_start", "time_end", "window_start",
 # Plain-text entry forms of the stored statistics.  A domain holds no
 # braces and no ", " or ": " (a lone ',' or ':' is allowed).
 _NAME = r"(?:[^{}:,]|:(?! )|,(?! ))*"
-DOMAIN_ENTRY = r"^\{(" + _NAME + r"): ([0-9]+)\}$"
-BOT_ENTRY = r"^\{domain: (" + _NAME + r"), created_by_bots: ([0-9]+)\}$"
+DOMAIN_ENTRY = r"(?s)^\{(" + _NAME + r"): ([0-9]+)\}$"
+BOT_ENTRY = r"(?s)^\{domain: (" + _NAME + r"), created_by_bots: ([0-9]+)\}$"
+# The entry list inside the outer brackets; (?s) lets names and titles
+# hold any line separator.
+LIST_BODY = r"(?s)^\[(.*)\]$"
 # Entries are separated by ", " between "}" and "{" (or around text that
 # is not an entry, which is then skipped).
 ENTRY_SPLIT = r", (?=\{)|(?<=\}), "
-USER_ENTRY = (r"^\{user_id: ([0-9]+), user_name: (.*), num_pages_created: ([0-9]+), "
+USER_ENTRY = (r"(?s)^\{user_id: ([0-9]+), user_name: (.*), num_pages_created: ([0-9]+), "
               r"page_titles: \[(.*)\]\}$")
 
 
@@ -47,7 +50,7 @@ def latest_report_per_label(stored: DataFrame, report: str = "first_request") ->
 
 
 def _entries(statistics) -> F.Column:
-    inner = F.regexp_extract(statistics, r"^\[(.*)\]$", 1)
+    inner = F.regexp_extract(statistics, LIST_BODY, 1)
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ENTRY_SPLIT))
 
 
@@ -76,7 +79,7 @@ def parse_stored_top_users(stored: DataFrame) -> DataFrame:
     name, count and title list.  The text is unescaped, so names or titles
     holding ``", "`` or brackets are split as written."""
     rows = stored.where(F.col("report") == "third_request")
-    inner = F.regexp_extract("statistics", r"^\[(.*)\]$", 1)
+    inner = F.regexp_extract("statistics", LIST_BODY, 1)
     parts = F.when(inner == "", F.array().cast("array<string>")).otherwise(
         F.split(inner, r"(?<=\]\}), (?=\{user_id: )"))
     exploded = rows.select("run_id", "window_start", "window_end",

@@ -105,3 +105,147 @@ def bot_account_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Bot score of every user, trained on the users' own bot flags."""
     from pagepulse.operators.classifier import bot_account_classifier as score
     return score(clean_events(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the input tables registered as views under
+# their names.  Hour buckets, dates and hours are computed from epoch
+# microseconds so the SQL, like the jobs, does not depend on a time zone.
+
+HOUR_BUCKET_SQL = "to_timestamp((epoch_us(event_ts) // 3600000000) * 3600)"
+UTC_DATE_SQL = "(DATE '1970-01-01' + CAST(epoch_us(event_ts) // 86400000000 AS INTEGER))"
+UTC_HOUR_SQL = "CAST((epoch_us(event_ts) // 3600000000) % 24 AS INTEGER)"
+EVENT_FIELDS_PRESENT_SQL = (
+    "message_id IS NOT NULL AND event_ts IS NOT NULL AND domain IS NOT NULL"
+    " AND user_id IS NOT NULL AND user_name IS NOT NULL AND user_is_bot IS NOT NULL"
+    " AND page_id IS NOT NULL AND page_title IS NOT NULL")
+PASSING_ROWS_SQL = (
+    f"SELECT *, {HOUR_BUCKET_SQL} AS hour_start FROM page_creations"
+    f" WHERE {EVENT_FIELDS_PRESENT_SQL} AND NOT starts_with(domain, 'ru')")
+
+# The clean events as a CTE named ``clean``, with ``arrived_at``.
+CLEAN_EVENTS_CTE_SQL = f"""
+WITH passing AS ({PASSING_ROWS_SQL}),
+ranked AS (
+  SELECT *,
+         min(received_at) OVER (PARTITION BY hour_start, message_id) AS arrived_at,
+         row_number() OVER (PARTITION BY hour_start, message_id
+                            ORDER BY received_at DESC, page_title DESC, user_name DESC,
+                                     domain DESC, page_id DESC, user_id DESC,
+                                     user_is_bot DESC, event_ts DESC) AS rn
+  FROM passing),
+clean AS (
+  SELECT message_id, event_ts, hour_start,
+         {UTC_DATE_SQL} AS event_date,
+         CAST(day({UTC_DATE_SQL}) AS INTEGER) AS day,
+         {UTC_HOUR_SQL} AS hour,
+         domain, user_id, user_name, user_is_bot, page_id, page_title, arrived_at
+  FROM ranked WHERE rn = 1)
+"""
+
+PAGE_EVENT_COLUMNS_SQL = ("message_id, event_ts, hour_start, event_date, day, hour, domain,"
+                          " user_id, user_name, user_is_bot, page_id, page_title")
+
+LOAD_PAGE_EVENTS_SQL = CLEAN_EVENTS_CTE_SQL + f"SELECT {PAGE_EVENT_COLUMNS_SQL} FROM clean"
+
+EXCLUDE_DOMAIN_PREFIX_SQL = """
+SELECT message_id, event_ts, received_at, domain, user_id, user_name, user_is_bot, page_id,
+       page_title
+FROM page_creations WHERE domain IS NOT NULL AND NOT starts_with(domain, 'ru')"""
+
+DROP_INCOMPLETE_EVENTS_SQL = f"""
+SELECT message_id, event_ts, received_at, domain, user_id, user_name, user_is_bot, page_id,
+       page_title
+FROM page_creations WHERE {EVENT_FIELDS_PRESENT_SQL}"""
+
+SCAN_HOUR_SQL = CLEAN_EVENTS_CTE_SQL + f"""
+SELECT {PAGE_EVENT_COLUMNS_SQL} FROM clean
+WHERE hour_start = TIMESTAMPTZ '2026-03-09 05:00:00+00'"""
+
+DOMAIN_HOURLY_HISTORY_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start, hour_start + INTERVAL 1 HOUR AS window_end, domain, count(*) AS num_messages
+FROM clean GROUP BY hour_start, domain"""
+
+BOT_HUMAN_HOURLY_SPLIT_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start, domain,
+       count(*) FILTER (WHERE user_is_bot) AS bots,
+       count(*) FILTER (WHERE NOT user_is_bot) AS humans,
+       count(*) AS total,
+       CAST(count(*) FILTER (WHERE user_is_bot) AS DOUBLE) / count(*) AS bot_share
+FROM clean GROUP BY hour_start, domain"""
+
+SLIDING_TOP_USERS_SQL = CLEAN_EVENTS_CTE_SQL + """,
+hourly AS (SELECT hour_start, user_id, user_name, count(*) AS n FROM clean
+           GROUP BY hour_start, user_id, user_name),
+fanned AS (SELECT hour_start - to_hours(CAST(b AS BIGINT)) AS window_start, user_id, user_name, n
+           FROM hourly, range(0, 6) AS t(b)),
+per_window AS (SELECT window_start, user_id, user_name, sum(n) AS num_pages_created
+               FROM fanned GROUP BY window_start, user_id, user_name),
+window_ranks AS (SELECT *, row_number() OVER (PARTITION BY window_start
+                 ORDER BY num_pages_created DESC, user_id, user_name) AS rank FROM per_window)
+SELECT window_start, window_start + INTERVAL 6 HOUR AS window_end, CAST(rank AS INTEGER) AS rank,
+       user_id, user_name, CAST(num_pages_created AS BIGINT) AS num_pages_created
+FROM window_ranks WHERE rank <= 20"""
+
+ACTIVITY_BY_HOUR_OF_DAY_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour, count(*) AS events, count(DISTINCT user_id) AS users,
+       count(DISTINCT domain) AS domains
+FROM clean GROUP BY hour"""
+
+USER_ACTIVITY_SUMMARY_SQL = CLEAN_EVENTS_CTE_SQL + """,
+latest AS (SELECT user_id, user_name AS last_name FROM (
+             SELECT user_id, user_name, row_number() OVER (PARTITION BY user_id
+                    ORDER BY event_ts DESC, message_id DESC, user_name DESC) AS r FROM clean)
+           WHERE r = 1)
+SELECT c.user_id, count(*) AS events, count(DISTINCT page_id) AS pages,
+       count(DISTINCT domain) AS domains, min(event_ts) AS first_event_ts,
+       max(event_ts) AS last_event_ts, count(*) FILTER (WHERE user_is_bot) AS bot_events,
+       any_value(l.last_name) AS last_name
+FROM clean c JOIN latest l USING (user_id) GROUP BY c.user_id"""
+
+USER_LIFETIME_PAGE_COUNTS_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT user_id, count(DISTINCT page_id) AS num_pages, count(*) AS num_events
+FROM clean GROUP BY user_id"""
+
+USER_RENAMES_SQL = CLEAN_EVENTS_CTE_SQL + """,
+per_name AS (SELECT user_id, user_name, min(event_ts) AS first_ts FROM clean
+             GROUP BY user_id, user_name),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_ts, user_name) AS k
+            FROM per_name)
+SELECT user_id, count(*) AS name_count, list(user_name ORDER BY k) AS names,
+       max(CASE WHEN k = 2 THEN first_ts END) AS first_switch_ts
+FROM ordered GROUP BY user_id HAVING count(*) >= 2"""
+
+PAGE_ID_COLLISIONS_SQL = CLEAN_EVENTS_CTE_SQL + """,
+d AS (SELECT DISTINCT page_id, domain FROM clean),
+dl AS (SELECT page_id, list(domain ORDER BY domain) AS domains, count(*) AS domain_count
+       FROM d GROUP BY page_id HAVING count(*) >= 2),
+t AS (SELECT page_id, count(DISTINCT page_title) AS title_count FROM clean GROUP BY page_id)
+SELECT dl.page_id, domain_count, domains, title_count FROM dl JOIN t USING (page_id)"""
+
+REDELIVERY_AUDIT_SQL = """
+WITH v AS (SELECT DISTINCT message_id, event_ts, domain, user_id, user_name, user_is_bot,
+                  page_id, page_title FROM page_creations),
+vc AS (SELECT message_id, count(*) AS versions FROM v GROUP BY message_id)
+SELECT p.message_id, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at, any_value(vc.versions) AS versions
+FROM page_creations p JOIN vc USING (message_id)
+GROUP BY p.message_id HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_AUDIT_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start, count(*) AS events,
+       count(*) FILTER (WHERE arrived_at >= hour_start + INTERVAL 2 HOUR) AS after_first_publish,
+       count(*) FILTER (WHERE arrived_at >= hour_start + INTERVAL 7 HOUR) AS after_last_correction,
+       max((epoch_us(arrived_at) - epoch_us(event_ts)) / 1e6) AS max_delay_seconds
+FROM clean GROUP BY hour_start"""
+
+LATE_DATA_FINAL_COUNTS_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start, domain,
+       count(*) FILTER (WHERE arrived_at < hour_start + INTERVAL 2 HOUR) AS published_count,
+       count(*) FILTER (WHERE arrived_at < hour_start + INTERVAL 7 HOUR) AS final_count,
+       count(*) AS all_count
+FROM clean GROUP BY hour_start, domain"""
+
+HEAVY_HITTER_USERS_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT user_id, CAST(count(*) AS DOUBLE) AS est_events FROM clean GROUP BY user_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators import reports, stored_reports
-from pagepulse.plans.events import clean_events
+from pagepulse.plans.events import CLEAN_EVENTS_CTE_SQL, clean_events
 from pagepulse.sources.tables import read_stored_reports
 
 DEFAULT_REPORT = "first_request"
@@ -32,3 +32,68 @@ def reconcile_stored_domain_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored domain report against counts recomputed from the events."""
     return stored_reports.reconcile_stored_domain_report(
         read_stored_reports(spark, root), reports.domain_hourly_history(clean_events(spark, root)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+READ_REPORT_SQL = """
+SELECT run_id, run_at, time_start, time_end, window_start, window_end, statistics FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY window_start, CASE WHEN window_start IS NULL THEN time_start END
+           ORDER BY run_at DESC, run_id DESC) AS r
+  FROM stored_reports WHERE report = 'first_request') WHERE r = 1"""
+
+LATEST_REPORT_PER_LABEL_SQL = """
+SELECT time_start, run_id, run_at, time_end, window_start, window_end, statistics FROM (
+  SELECT *, row_number() OVER (PARTITION BY time_start ORDER BY run_at DESC, run_id DESC) AS r
+  FROM stored_reports WHERE report = 'first_request') WHERE r = 1"""
+
+
+def _parsed_counts_sql(source: str) -> str:
+    return rf"""
+bodies AS (SELECT run_id, report, regexp_extract(statistics, '(?s)^\[(.*)\]$', 1) AS body
+           FROM {source} WHERE report IN ('first_request', 'second_request')),
+entries AS (SELECT run_id, report,
+                   unnest(string_split(replace(body, '}}, {{', '}}' || chr(1) || '{{'), chr(1))) AS e
+            FROM bodies WHERE body <> ''),
+matched AS (
+  SELECT run_id, report,
+         CASE WHEN report = 'first_request'
+              THEN regexp_extract(e, '(?s)^\{{(.*): ([0-9]+)\}}$', 1)
+              ELSE regexp_extract(e, '(?s)^\{{domain: (.*), created_by_bots: ([0-9]+)\}}$', 1)
+         END AS domain,
+         CASE WHEN report = 'first_request'
+              THEN regexp_extract(e, '(?s)^\{{(.*): ([0-9]+)\}}$', 2)
+              ELSE regexp_extract(e, '(?s)^\{{domain: (.*), created_by_bots: ([0-9]+)\}}$', 2)
+         END AS n,
+         CASE WHEN report = 'first_request'
+              THEN regexp_full_match(e, '(?s)\{{(.*): ([0-9]+)\}}')
+              ELSE regexp_full_match(e, '(?s)\{{domain: (.*), created_by_bots: ([0-9]+)\}}')
+         END AS ok
+  FROM entries),
+parsed AS (
+  SELECT run_id, report, domain, TRY_CAST(n AS BIGINT) AS num FROM matched
+  WHERE ok AND NOT contains(domain, ', ') AND NOT contains(domain, ': ')
+        AND NOT contains(domain, '{{') AND NOT contains(domain, '}}')
+        AND TRY_CAST(n AS BIGINT) IS NOT NULL)
+"""
+
+
+PARSE_STORED_DOMAIN_COUNTS_SQL = "WITH " + _parsed_counts_sql("stored_reports") + (
+    "SELECT run_id, report, domain, num FROM parsed")
+
+RECONCILE_STORED_DOMAIN_REPORT_SQL = CLEAN_EVENTS_CTE_SQL + f""",
+newest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY run_at DESC, run_id DESC) AS r
+  FROM stored_reports WHERE report = 'first_request' AND window_start IS NOT NULL) WHERE r = 1),
+{_parsed_counts_sql("newest")},
+stored AS (SELECT n.window_start, p.domain, CAST(sum(p.num) AS BIGINT) AS stored
+           FROM parsed p JOIN newest n USING (run_id) GROUP BY n.window_start, p.domain),
+hist AS (SELECT hour_start AS window_start, domain, count(*) AS recomputed FROM clean
+         WHERE hour_start IN (SELECT window_start FROM newest) GROUP BY hour_start, domain)
+SELECT coalesce(s.window_start, h.window_start) AS window_start,
+       coalesce(s.domain, h.domain) AS domain, s.stored, h.recomputed,
+       coalesce(h.recomputed, 0) - coalesce(s.stored, 0) AS diff
+FROM stored s FULL OUTER JOIN hist h
+  ON s.window_start = h.window_start AND s.domain = h.domain"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pagepulse import schema as S
 from pagepulse.functions import time as TF
 from pagepulse.operators.cleaning import passing_rows
+from pagepulse.plans.events import CLEAN_EVENTS_CTE_SQL
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import tables as ST
 from pagepulse.sources.tables import table_glob
@@ -100,3 +101,15 @@ def stream_bot_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     out = _run(spark, root)
     return (read_counts(spark, out).where(F.col("created_by_bots") > 0)
             .select("window_start", "window_end", "domain", "created_by_bots"))
+
+
+# Reference SQL (DuckDB): the final counts equal the hourly history.
+STREAM_HOURLY_COUNTS_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start AS window_start, hour_start + INTERVAL 1 HOUR AS window_end, domain,
+       count(*) AS num_messages
+FROM clean GROUP BY hour_start, domain"""
+
+STREAM_BOT_HOURLY_COUNTS_SQL = CLEAN_EVENTS_CTE_SQL + """
+SELECT hour_start AS window_start, hour_start + INTERVAL 1 HOUR AS window_end, domain,
+       count(*) AS created_by_bots
+FROM clean WHERE user_is_bot GROUP BY hour_start, domain"""

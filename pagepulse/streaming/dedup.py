@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pagepulse import schema as S
 from pagepulse.functions import time as TF
 from pagepulse.operators.cleaning import passing_rows, with_event_parts
+from pagepulse.plans.events import PASSING_ROWS_SQL, UTC_DATE_SQL, UTC_HOUR_SQL
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import store
 from pagepulse.sources.tables import table_glob
@@ -75,3 +76,15 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     start_dedup(spark, table_glob(root, "page_creations"), out,
                 stream_checkpoint(spark, root, "dedup"))
     return read_emitted(spark, out)
+
+
+# Reference SQL (DuckDB): the earliest-arriving passing copy of each key.
+STREAM_DEDUP_SQL = f"""
+WITH passing AS ({PASSING_ROWS_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start, message_id
+                     ORDER BY received_at, page_title, user_name, domain, page_id, user_id,
+                              user_is_bot, event_ts) AS r FROM passing)
+SELECT message_id, event_ts, hour_start, {UTC_DATE_SQL} AS event_date,
+       CAST(day({UTC_DATE_SQL}) AS INTEGER) AS day, {UTC_HOUR_SQL} AS hour, domain, user_id,
+       user_name, user_is_bot, page_id, page_title
+FROM ranked WHERE r = 1"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse import schema as S
-from pagepulse.plans.feed import ingest_frames
+from pagepulse.plans.feed import INGEST_FEED_BATCH_SQL, ingest_frames
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import tables as ST
 from pagepulse.sources.tables import table_glob
@@ -34,3 +34,8 @@ def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = stream_checkpoint(spark, root, "feed_ingest")
     start_feed_ingest(spark, table_glob(root, "feed_frames"), out, checkpoint)
     return ST.read_facts(spark, out)
+
+
+# Reference SQL (DuckDB): once all input is processed the stream's fact
+# table equals the batch ingest's.
+INGEST_FEED_STREAM_SQL = INGEST_FEED_BATCH_SQL
