@@ -1,8 +1,11 @@
 """Approximate answers for dashboards.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, which merges
-fixed-size sketches map-side; the relative standard deviation is set well
-below the 5% the dashboards accept.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task
+builds one sketch per group and only sketches are shuffled, at most
+2^(lg_k - 1) bytes each however many rows a group holds.  Small groups stay
+in the sketch's exact list mode, so a domain with 20 pages is not off by
+one; large ones have a relative standard error of about 1.04 / sqrt(2^lg_k),
+0.8% at the default, far inside the 5% the dashboards accept.
 """
 
 from __future__ import annotations
@@ -10,19 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Log2 of the number of sketch buckets.
+SKETCH_LG_K = 14
 DEFAULT_SHARE = 0.01
 
 
-def approx_domain_page_counts(events: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    return events.groupBy("domain").agg(
-        F.approx_count_distinct("page_id", rsd).cast("double").alias("est_articles"))
+def _estimate(col: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def approx_active_users_per_hour(events: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    return events.groupBy("hour_start").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
+def approx_domain_page_counts(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    return events.groupBy("domain").agg(_estimate("page_id", lg_k).alias("est_articles"))
+
+
+def approx_active_users_per_hour(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    return events.groupBy("hour_start").agg(_estimate("user_id", lg_k).alias("est_users"))
 
 
 def heavy_hitter_users(events: DataFrame, share: float = DEFAULT_SHARE) -> DataFrame:
