@@ -36,11 +36,15 @@ def _with_partition_fields(struct: T.StructType, extra: Sequence[T.StructField])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
-                partition_cols: Sequence[str] = ()) -> None:
+                partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id``, replacing only that batch's
     partitions.  Rows are not shuffled by partition value: a date can hold a
-    large share of the data, so every task writes its own file per date."""
+    large share of the data, so every task writes its own file per date.
+    ``sort_by`` orders rows inside each file, so the Parquet min/max
+    statistics of a row group let a point lookup on those columns skip it."""
     out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_cols, BATCH_COL, *sort_by)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols, BATCH_COL)

@@ -93,7 +93,8 @@ def fact_rows(records: DataFrame) -> DataFrame:
 
 def write_facts(records: DataFrame, root: str, batch_id: int) -> None:
     facts = fact_rows(records).select(*FACT_STORED.fieldNames(), "event_date")
-    store.write_batch(facts, table_dir(root, FACTS), batch_id, ["event_date"])
+    store.write_batch(facts, table_dir(root, FACTS), batch_id, ["event_date"],
+                      sort_by=["hour_start", "message_id"])
 
 
 def read_facts(spark: SparkSession, root: str, lo=None, hi=None,
@@ -148,8 +149,19 @@ def lookup_rows(records: DataFrame, name: str) -> DataFrame:
     return builders[name](records).select(*LOOKUP_STORED[name].fieldNames())
 
 
+# Columns each lookup table is searched by, used to order its files.
+LOOKUP_KEYS = {
+    DOMAINS: ["domain"],
+    DOMAIN_PAGES: ["domain", "page_id"],
+    USER_PAGES: ["user_id", "page_id"],
+    PAGE_TITLES: ["page_id"],
+    USER_HOUR: ["hour", "user_id"],
+}
+
+
 def write_lookup(records: DataFrame, root: str, name: str, batch_id: int) -> None:
-    store.write_batch(lookup_rows(records, name), table_dir(root, name), batch_id)
+    store.write_batch(lookup_rows(records, name), table_dir(root, name), batch_id,
+                      sort_by=LOOKUP_KEYS[name])
 
 
 def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
