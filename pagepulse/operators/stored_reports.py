@@ -4,7 +4,7 @@ counts recomputed from the events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STORED_COLUMNS = ["run_id", "run_at", "time_start", "time_end", "window_start",
@@ -118,10 +118,74 @@ def reconcile_stored_domain_report(stored: DataFrame, history: DataFrame) -> Dat
                        .cast("bigint").alias("diff"))
 
 
+HOUR_KEYS = ["window_start", "window_end", "time_start", "time_end"]
+
+
+def nest_domain_report(counts: DataFrame, value: str) -> DataFrame:
+    """One row per report window holding its entries as a typed array of
+    (domain, value) structs in domain order.  A window's list is bounded by
+    the number of domains, not by its events."""
+    return counts.groupBy(*HOUR_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("domain", value))).alias("statistics"))
+
+
+def nest_top_users(top: DataFrame) -> DataFrame:
+    """One row per window with its ranked users (at most k) as structs."""
+    with_labels = top
+    for name, src in (("time_start", "window_start"), ("time_end", "window_end")):
+        if name not in top.columns:
+            with_labels = with_labels.withColumn(name, F.concat(
+                F.pmod(F.floor(F.unix_micros(src) / 3_600_000_000), F.lit(24)).cast("string"),
+                F.lit(":00")))
+    nested = with_labels.groupBy(*HOUR_KEYS).agg(F.sort_array(F.collect_list(F.struct(
+        "rank", "user_id", "user_name", "num_pages_created", "page_titles"))).alias("_s"))
+    return nested.select(*HOUR_KEYS,
+                         F.transform("_s", lambda e: e.dropFields("rank")).alias("statistics"))
+
+
+def domain_count_maps(statistics, value: str = "num_messages") -> F.Column:
+    """Domain-report entries as one-entry maps ``{domain: count}``."""
+    col = F.col(statistics) if isinstance(statistics, str) else statistics
+    return F.transform(col, lambda e: F.create_map(e.getField("domain"), e.getField(value)))
+
+
+def statistics_json(statistics) -> F.Column:
+    """Entries as JSON text."""
+    col = F.col(statistics) if isinstance(statistics, str) else statistics
+    return F.to_json(col)
+
+
 def _plain(c) -> F.Column:
     return c.cast("string")
 
 
+def _bracketed(entries, render) -> F.Column:
+    return F.concat(F.lit("["), F.array_join(F.transform(entries, render), ", "), F.lit("]"))
+
+
+def plain_domain_counts(statistics, value: str = "num_messages") -> F.Column:
+    """``[{D: N}, ...]``, the plain style of the domain report."""
+    return _bracketed(statistics, lambda e: F.concat(
+        F.lit("{"), e.getField("domain"), F.lit(": "), _plain(e.getField(value)), F.lit("}")))
+
+
+def plain_bot_counts(statistics) -> F.Column:
+    """``[{domain: D, created_by_bots: N}, ...]``."""
+    return _bracketed(statistics, lambda e: F.concat(
+        F.lit("{domain: "), e.getField("domain"), F.lit(", created_by_bots: "),
+        _plain(e.getField("created_by_bots")), F.lit("}")))
+
+
+def plain_top_users(statistics) -> F.Column:
+    """``[{user_id: U, user_name: S, num_pages_created: C, page_titles: [..]}, ...]``."""
+    return _bracketed(statistics, lambda e: F.concat(
+        F.lit("{user_id: "), _plain(e.getField("user_id")),
+        F.lit(", user_name: "), e.getField("user_name"),
+        F.lit(", num_pages_created: "), _plain(e.getField("num_pages_created")),
+        F.lit(", page_titles: ["), F.array_join(e.getField("page_titles"), ", "),
+        F.lit("]}")))
+
+
 def render_report_text(domain_counts: DataFrame, bot_counts: DataFrame,
                        top_users: DataFrame) -> DataFrame:
     """The three reports as stored text rows in the plain quote-free style.
@@ -130,39 +194,15 @@ def render_report_text(domain_counts: DataFrame, bot_counts: DataFrame,
     rank.  Every apostrophe is removed from the text, as the original
     writer did.
     """
-    hour_keys = ["window_start", "window_end", "time_start", "time_end"]
-    first = (domain_counts.groupBy(*hour_keys)
-             .agg(F.sort_array(F.collect_list(F.struct("domain", "num_messages"))).alias("_e"))
-             .select(F.lit("first_request").alias("report"), *hour_keys,
-                     F.concat(F.lit("["), F.array_join(F.transform(
-                         "_e", lambda s: F.concat(F.lit("{"), s["domain"], F.lit(": "),
-                                                  _plain(s["num_messages"]), F.lit("}"))), ", "),
-                              F.lit("]")).alias("statistics")))
-    second = (bot_counts.groupBy(*hour_keys)
-              .agg(F.sort_array(F.collect_list(F.struct("domain", "created_by_bots"))).alias("_e"))
-              .select(F.lit("second_request").alias("report"), *hour_keys,
-                      F.concat(F.lit("["), F.array_join(F.transform(
-                          "_e", lambda s: F.concat(F.lit("{domain: "), s["domain"],
-                                                   F.lit(", created_by_bots: "),
-                                                   _plain(s["created_by_bots"]), F.lit("}"))), ", "),
-                               F.lit("]")).alias("statistics")))
-    top = top_users.withColumn("time_start", F.concat(
-        F.pmod(F.floor(F.unix_micros("window_start") / 3_600_000_000), F.lit(24)).cast("string"),
-        F.lit(":00"))).withColumn("time_end", F.concat(
-        F.pmod(F.floor(F.unix_micros("window_end") / 3_600_000_000), F.lit(24)).cast("string"),
-        F.lit(":00")))
-    third = (top.groupBy(*hour_keys)
-             .agg(F.sort_array(F.collect_list(F.struct(
-                 "rank", "user_id", "user_name", "num_pages_created", "page_titles"))).alias("_e"))
-             .select(F.lit("third_request").alias("report"), *hour_keys,
-                     F.concat(F.lit("["), F.array_join(F.transform(
-                         "_e", lambda s: F.concat(
-                             F.lit("{user_id: "), _plain(s["user_id"]),
-                             F.lit(", user_name: "), s["user_name"],
-                             F.lit(", num_pages_created: "), _plain(s["num_pages_created"]),
-                             F.lit(", page_titles: ["), F.array_join(s["page_titles"], ", "),
-                             F.lit("]}"))), ", "),
-                              F.lit("]")).alias("statistics")))
+    first = nest_domain_report(domain_counts, "num_messages").select(
+        F.lit("first_request").alias("report"), *HOUR_KEYS,
+        plain_domain_counts("statistics").alias("statistics"))
+    second = nest_domain_report(bot_counts, "created_by_bots").select(
+        F.lit("second_request").alias("report"), *HOUR_KEYS,
+        plain_bot_counts("statistics").alias("statistics"))
+    third = nest_top_users(top_users).select(
+        F.lit("third_request").alias("report"), *HOUR_KEYS,
+        plain_top_users("statistics").alias("statistics"))
     out = first.unionByName(second).unionByName(third)
-    return out.select("report", *hour_keys,
+    return out.select("report", *HOUR_KEYS,
                       F.regexp_replace("statistics", "'", "").alias("statistics"))
