@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions import time as TF
 from pagepulse.functions.text import trim_whitespace
 from pagepulse.operators.cleaning import within
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions import time as TF
 from pagepulse.operators.reports import REPORT_HOURS, REPORT_LAG_HOURS
 
 # An hour bucket is first published by the run one hour after it ends and

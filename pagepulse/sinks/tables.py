@@ -33,7 +33,6 @@ QUARANTINE = "quarantine"
 FACT_ORDER = ["received_at", "frame_seq", "page_title", "user_name", "domain", "page_id",
               "user_id", "user_is_bot", "event_ts"]
 
-_FACT_VALUES = [c for c in S.PAGE_EVENT_COLUMNS if c != "event_date"]
 
 FACT_STORED = T.StructType(
     [f for f in S.PAGE_EVENTS.fields if f.name != "event_date"]
