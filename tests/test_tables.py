@@ -89,3 +89,11 @@ def test_upsert_twice_is_the_same(spark, data_dir):
     assert first == second
     assert_same_rows(tables.upsert_page_titles(spark, root, out=out), root,
                      tables.UPSERT_PAGE_TITLES_SQL)
+
+
+def test_refresh_from_the_stored_facts(spark, data_dir):
+    root = f"{data_dir}/odd"
+    store = tempfile.mkdtemp(prefix="store-")
+    tables.event_fact_table(spark, root, out=store)
+    got = refresh.refresh_from_store(spark, store, reports.DEFAULT_AS_OF)
+    assert_same_rows(got, root, reports.REFRESH_REPORTS_SQL)
