@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should run with.  The time zone
 # matters only for display: all hour and date arithmetic is done on epoch
@@ -66,22 +68,54 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def build_digest() -> str:
+    """A short digest of the library's source.  Default output folders
+    include it, so tables and stream checkpoints written by one version of
+    the jobs are never resumed or merged by a different version."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    sha = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    sha.update(name.encode("utf-8"))
+                    sha.update(fh.read())
+    return sha.hexdigest()[:8]
+
+
+def _input_key(input_root: str) -> str:
+    norm = input_root.rstrip("/")
+    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
+    base = os.path.basename(norm) or "root"
+    return f"{base}-{digest}-{build_digest()}"
+
+
 def dataset_root(spark: SparkSession, input_root: str) -> str:
-    """Folder for the tables derived from one input folder.
+    """Default folder for the tables derived from one input folder.
 
     Tables built from different inputs must not merge, so each input folder
     gets its own stable sub-folder: its base name plus a short digest of the
-    full path.
+    full path (and of the library build).  Production jobs pass explicit
+    table paths instead.
     """
-    norm = input_root.rstrip("/")
-    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    base = os.path.basename(norm) or "root"
-    return f"{warehouse_root(spark)}/pagepulse/{base}-{digest}"
+    return f"{warehouse_root(spark)}/pagepulse/{_input_key(input_root)}"
 
 
 def stream_checkpoint(spark: SparkSession, input_root: str, name: str) -> str:
-    """Checkpoint folder of one named stream over one input folder."""
-    norm = input_root.rstrip("/")
-    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    base = os.path.basename(norm) or "root"
-    return f"{checkpoint_root(spark)}/pagepulse/{base}-{digest}/{name}"
+    """Default checkpoint folder of one named stream over one input folder."""
+    return f"{checkpoint_root(spark)}/pagepulse/{_input_key(input_root)}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    When the cluster names a shared ``spark.checkpoint.dir`` the rows are
+    written there and the lineage is cut, so a lost executor costs a re-read
+    rather than a recomputation from the raw input.  Otherwise the rows are
+    cached in memory and on local disk.
+    """
+    spark = df.sparkSession
+    if _conf(spark, "spark.checkpoint.dir"):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

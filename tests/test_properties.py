@@ -128,3 +128,15 @@ def test_between_matches_window_counts(spark, data_dir):
     assert between.num_pages_created.sum() == len(window)
     assert set(between.user_id) == set(window.user_id)
     assert S.PAGE_EVENT_COLUMNS == list(window.columns)
+
+
+def test_order_and_repeats_change_nothing(spark, data_dir):
+    """Cleaning is a function of the set of deliveries: shuffling the rows
+    and repeating every one of them gives the same events."""
+    from pagepulse.operators.cleaning import load_page_events
+    from pagepulse.sources.tables import read_page_creations
+    root = f"{data_dir}/odd"
+    records = read_page_creations(spark, root)
+    shuffled = records.unionByName(records).orderBy(F.rand(7)).repartition(5)
+    assert sorted(rows_of(load_page_events(shuffled)), key=repr) == \
+        sorted(rows_of(load_page_events(records)), key=repr)
