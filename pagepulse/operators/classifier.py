@@ -66,6 +66,9 @@ def bot_account_classifier(events: DataFrame) -> DataFrame:
     feats = feats.withColumn("label", F.col("label_flag").cast("double")).persist()
     try:
         train = feats.where(~F.col("is_holdout"))
+        if not train.take(1):
+            # Nobody to learn from: every user gets the uninformative score.
+            return feats.select("user_id", "is_holdout", F.lit(0.5).alias("bot_score"))
         model = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -140,3 +140,16 @@ def test_order_and_repeats_change_nothing(spark, data_dir):
     shuffled = records.unionByName(records).orderBy(F.rand(7)).repartition(5)
     assert sorted(rows_of(load_page_events(shuffled)), key=repr) == \
         sorted(rows_of(load_page_events(records)), key=repr)
+
+
+def test_classifier_without_training_users(spark):
+    """Made-up events of held-out users only: scores exist and are neutral."""
+    from pagepulse.operators.classifier import bot_account_classifier
+    rows = [(f"m{i}", dt.datetime(2024, 1, 1, i % 24, tzinfo=dt.timezone.utc), "en", 10 * i,
+             f"User {i}", i % 2 == 0, i, f"T{i}") for i in range(1, 5)]
+    events = spark.createDataFrame(
+        rows, "message_id string, event_ts timestamp, domain string, user_id long, "
+              "user_name string, user_is_bot boolean, page_id long, page_title string"
+    ).withColumn("hour", F.hour("event_ts"))
+    scores = bot_account_classifier(events).collect()
+    assert len(scores) == 4 and all(r["is_holdout"] and r["bot_score"] == 0.5 for r in scores)
