@@ -45,24 +45,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Falls back to a folder under the SQL warehouse when the setting is
-    absent; the warehouse is the other location a cluster shares.
-    """
-    root = _conf(spark, "spark.checkpoint.dir")
-    if root:
-        return root.rstrip("/")
-    return warehouse_root(spark) + "/_checkpoints"
-
-
 def warehouse_root(spark: SparkSession) -> str:
-    """Root under which the library's managed tables live.
+    """Shared root under which the library's derived tables live.
 
-    ``pagepulse.warehouse.dir`` wins; otherwise ``spark.sql.warehouse.dir``.
+    ``pagepulse.warehouse.dir`` wins; otherwise the shared folder the cluster
+    names in ``spark.checkpoint.dir``; otherwise ``spark.sql.warehouse.dir``.
     """
-    root = _conf(spark, "pagepulse.warehouse.dir") or _conf(spark, "spark.sql.warehouse.dir")
+    root = (_conf(spark, "pagepulse.warehouse.dir") or _conf(spark, "spark.checkpoint.dir")
+            or _conf(spark, "spark.sql.warehouse.dir"))
     if not root:
         root = os.path.abspath("spark-warehouse")
     return root.rstrip("/")
@@ -103,8 +93,13 @@ def dataset_root(spark: SparkSession, input_root: str) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, input_root: str, name: str) -> str:
-    """Default checkpoint folder of one named stream over one input folder."""
-    return f"{checkpoint_root(spark)}/pagepulse/{_input_key(input_root)}/{name}"
+    """Default checkpoint folder of one named stream over one input folder.
+
+    It sits beside the stream's outputs, so the two are kept or removed
+    together: a checkpoint that outlived its outputs would make a restarted
+    stream skip input it never wrote anywhere.
+    """
+    return f"{dataset_root(spark, input_root)}/_checkpoints/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
