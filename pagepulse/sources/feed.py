@@ -39,9 +39,14 @@ def read_feed_text(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def with_frame_sequence(frames: DataFrame) -> DataFrame:
-    """Number frames by file and position, for batch reads that need a
-    stable ``frame_seq`` (ids are unique, not consecutive)."""
-    return frames.withColumn("frame_seq", F.monotonically_increasing_id()).select(
+    """Give each frame a ``frame_seq`` derived from its file and text.
+
+    The id is a hash, so a replayed file or micro-batch reproduces it, and
+    two byte-identical frames of one file share it, as exact copies should.
+    It orders redeliveries that arrive with the same time arbitrarily but
+    always the same way.
+    """
+    return frames.withColumn("frame_seq", F.xxhash64("source_file", "frame")).select(
         "frame_seq", "received_at", "frame", "source_file")
 
 

@@ -9,6 +9,7 @@ from pagepulse import schema as S
 from pagepulse.plans.feed import INGEST_FEED_BATCH_SQL, ingest_frames
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import tables as ST
+from pagepulse.sources.feed import read_feed_text, with_frame_sequence
 from pagepulse.sources.tables import table_glob
 from pagepulse.streaming.runner import read_stream, run_foreach_batch
 
@@ -27,6 +28,17 @@ def start_feed_ingest(spark: SparkSession, frames_path: str, out: str, checkpoin
                              checkpoint, "feed_ingest", until_done)
 
 
+def start_feed_text_ingest(spark: SparkSession, capture_path: str, out: str, checkpoint: str,
+                           until_done: bool = True, max_files_per_trigger: int | None = None):
+    """Stream captured feed text files (frames separated by blank lines)
+    into the same tables as ``start_feed_ingest``."""
+    frames = with_frame_sequence(
+        read_feed_text(spark, capture_path, streaming=True,
+                       max_files_per_trigger=max_files_per_trigger))
+    return run_foreach_batch(frames, lambda df, batch_id: ingest_frames(df, out, batch_id),
+                             checkpoint, "feed_text_ingest", until_done)
+
+
 def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest stream over all captured frames of ``root`` and
     return the resulting fact table."""

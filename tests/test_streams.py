@@ -97,3 +97,28 @@ def test_feed_ingest_in_micro_batches(spark, data_dir, work):
     for name in ST.LOOKUPS:
         assert sorted(rows_of(ST.read_lookup(spark, out, name)), key=repr) == \
             sorted(rows_of(ST.read_lookup(spark, batch_out, name)), key=repr)
+
+
+def test_captured_text_stream_equals_batch(spark, data_dir, work):
+    """The odd feed's frames written out as capture files, streamed file by
+    file, give the tables of ingesting the same files in one batch."""
+    import pyarrow.parquet as pq
+    from pagepulse.plans.feed import ingest_frames
+    from pagepulse.sources.feed import read_feed_text, with_frame_sequence
+    table = pq.read_table(f"{data_dir}/odd/feed_frames.parquet").to_pandas()
+    table = table.drop_duplicates("frame_seq").sort_values(["received_at", "frame_seq"])
+    captures = tempfile.mkdtemp(prefix="captures-")
+    for k in range(3):
+        text = "".join(f + "\n\n" for f in table.iloc[k::3].frame if "\n\n" not in f)
+        with open(os.path.join(captures, f"capture-{k}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    out, checkpoint = f"{work}/out", f"{work}/cp"
+    ingest.start_feed_text_ingest(spark, captures, out, checkpoint, max_files_per_trigger=1)
+    batch_out = f"{work}/batch"
+    ingest_frames(with_frame_sequence(read_feed_text(spark, captures)), batch_out, 0)
+    assert sorted(rows_of(ST.read_facts(spark, out)), key=repr) == \
+        sorted(rows_of(ST.read_facts(spark, batch_out)), key=repr)
+    assert ST.read_facts(spark, out).count() > 0
+    for name in ST.LOOKUPS:
+        assert sorted(rows_of(ST.read_lookup(spark, out, name)), key=repr) == \
+            sorted(rows_of(ST.read_lookup(spark, batch_out, name)), key=repr)
