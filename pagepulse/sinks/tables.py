@@ -118,11 +118,16 @@ def read_facts(spark: SparkSession, root: str, lo=None, hi=None,
     return merged.select(*cols)
 
 
-def read_facts_on_dates(spark: SparkSession, root: str, dates) -> DataFrame:
-    """The fact table restricted to the given event dates (a partition
-    filter, so only those dates' folders are listed and read)."""
+def read_facts_on_hours(spark: SparkSession, root: str, hours) -> DataFrame:
+    """The fact table restricted to the given hour buckets.  Their dates
+    become a partition filter and the hours an ``IN`` filter pushed into
+    the Parquet scan, where files sorted by hour let row groups of other
+    hours be skipped."""
+    hours = sorted({TF.to_utc(h) for h in hours})
+    dates = sorted({h.date() for h in hours})
     df = store.read_batches(spark, table_dir(root, FACTS), FACT_STORED, [DATE_PART])
-    df = df.where(F.col("event_date").isin(*[F.lit(d) for d in dates]))
+    df = df.where(F.col("event_date").isin(*[F.lit(d) for d in dates])
+                  & F.col("hour_start").isin(*[TF.ts_lit(h) for h in hours]))
     values = [c for c in FACT_ORDER] + ["day", "hour", "event_date"]
     merged = latest_per_key(df, ["hour_start", "message_id"], FACT_ORDER, values)
     return merged.select(*S.PAGE_EVENT_COLUMNS)

@@ -40,15 +40,13 @@ def recount_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     batch = batch.persist()
     try:
         ST.write_facts(batch, out, batch_id)
-        touched = (passing_rows(batch).select(TF.hour_start("event_ts").alias("hour_start"))
-                   .distinct())
-        # The dates touched span the batch's event times: a short list that
-        # turns into a partition filter on the event store.
-        dates = [r[0] for r in touched.select(TF.utc_date("hour_start")).distinct().collect()]
-        if not dates:
+        # The hour buckets a batch touches span its event times: at most 24
+        # per calendar day, a short list that becomes scan filters.
+        hours = [r[0] for r in passing_rows(batch)
+                 .select(TF.hour_start("event_ts").alias("hour_start")).distinct().collect()]
+        if not hours:
             return
-        facts = ST.read_facts_on_dates(spark, out, dates)
-        facts = facts.join(F.broadcast(touched), "hour_start", "left_semi")
+        facts = ST.read_facts_on_hours(spark, out, hours)
         counts = facts.groupBy("hour_start", "domain").agg(
             F.count(F.lit(1)).alias("num_messages"),
             F.count_if(F.col("user_is_bot")).alias("created_by_bots"))

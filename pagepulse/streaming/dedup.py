@@ -47,15 +47,20 @@ def emit_new(batch: DataFrame, out: str, batch_id: int) -> None:
     spark = batch.sparkSession
     candidates = first_copies(batch).persist()
     try:
-        dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
-        if not dates:
+        # Only the hour buckets of this batch can hold its keys: their dates
+        # prune folders and the hours are pushed into the scan.
+        hours = [r[0] for r in candidates.select("hour_start").distinct().collect()]
+        if not hours:
             return
+        dates = sorted({TF.to_utc(h).date() for h in hours})
         seen = store.read_batches(spark, out, _STORED, _DATE)
         seen = seen.where(F.col("event_date").isin(*[F.lit(d) for d in dates])
+                          & F.col("hour_start").isin(*[TF.ts_lit(h) for h in hours])
                           & (F.col(store.BATCH_COL) < F.lit(batch_id)))
         fresh = candidates.join(seen.select("hour_start", "message_id"),
                                 ["hour_start", "message_id"], "left_anti")
-        store.write_batch(fresh.select(*S.PAGE_EVENT_COLUMNS), out, batch_id, ["event_date"])
+        store.write_batch(fresh.select(*S.PAGE_EVENT_COLUMNS), out, batch_id, ["event_date"],
+                          sort_by=["hour_start", "message_id"])
     finally:
         candidates.unpersist()
 
