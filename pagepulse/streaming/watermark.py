@@ -53,6 +53,43 @@ def start_watermarked_counts(spark: SparkSession, records_path: str, out: str,
     return query
 
 
+CORRECTION_DELAY = "6 hours"
+WINDOW_KEY = "window_hour"
+
+
+def _upsert_windows(batch: DataFrame, out: str) -> None:
+    """Overwrite the stored counts of every window this update carries."""
+    keyed = batch.withColumn(
+        WINDOW_KEY, F.floor(F.unix_micros("window_start") / TF.MICROS_PER_HOUR).cast("long"))
+    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(WINDOW_KEY).parquet(out))
+
+
+def start_corrected_counts(spark: SparkSession, records_path: str, out: str, checkpoint: str,
+                           delay: str = CORRECTION_DELAY, until_done: bool = True,
+                           max_files_per_trigger: int | None = None):
+    """Hourly counts in update mode: a window's count is re-emitted each
+    time late records change it, until the watermark passes it ``delay``
+    after its end, mirroring how the hourly reports keep correcting an hour
+    for six hours.  Each update overwrites the changed windows' partitions,
+    so a replayed micro-batch writes the same counts again."""
+    records = read_stream(spark, records_path, S.PAGE_CREATIONS, max_files_per_trigger)
+    writer = (watermarked_counts(records, delay).writeStream
+              .queryName("corrected_counts").outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: _upsert_windows(df, out)))
+    if until_done:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if until_done:
+        query.awaitTermination()
+    return query
+
+
+def read_corrected_counts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).drop(WINDOW_KEY)
+
+
 def watermarked_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     out = dataset_root(spark, root) + "/watermarked_counts"
     start_watermarked_counts(spark, table_glob(root, "page_creations"), out,

@@ -45,3 +45,19 @@ def test_late_records_are_dropped_and_hours_close_once(spark):
     assert (10, 2) in rows
     assert (12, 2) in rows
     assert all(hour != 14 for hour, _ in rows)
+
+
+def test_update_mode_corrects_windows_until_the_delay(spark):
+    from pagepulse.streaming.watermark import read_corrected_counts, start_corrected_counts
+    src = tempfile.mkdtemp(prefix="upd-src-")
+    out = tempfile.mkdtemp(prefix="upd-out-")
+    _write(src, "a.parquet", [_row("a", 10, 5), _row("b", 12, 30), _row("d", 16, 0)])
+    start_corrected_counts(spark, src, out + "/counts", out + "/cp", max_files_per_trigger=1)
+    # The first batch moved the watermark to 10:00: a 10:20 record still
+    # corrects the 10:00 hour, but an 08:00 record is past the six-hour delay.
+    _write(src, "b.parquet", [_row("c", 10, 20), _row("e", 8, 0)])
+    start_corrected_counts(spark, src, out + "/counts", out + "/cp", max_files_per_trigger=1)
+    rows = {(r["window_start"].hour, r["num_messages"])
+            for r in read_corrected_counts(spark, out + "/counts").collect()}
+    assert (10, 2) in rows and (12, 1) in rows and (16, 1) in rows
+    assert all(hour != 8 for hour, _ in rows)
