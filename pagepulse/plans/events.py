@@ -31,10 +31,12 @@ def load_page_events(spark: SparkSession, root: str) -> DataFrame:
 
 def exclude_domain_prefix(spark: SparkSession, root: str,
                           prefixes=DEFAULT_EXCLUDED_PREFIXES) -> DataFrame:
+    """Page creations whose domain is present and has no excluded prefix (repeats kept)."""
     return cleaning.exclude_domain_prefix(read_page_creations(spark, root), prefixes)
 
 
 def drop_incomplete_events(spark: SparkSession, root: str) -> DataFrame:
+    """Page creations carrying all eight event fields (repeats kept)."""
     return cleaning.drop_incomplete_events(read_page_creations(spark, root))
 
 
@@ -45,59 +47,73 @@ def scan_hour(spark: SparkSession, root: str, hour_start=DEFAULT_HOUR_START) ->
 
 
 def domain_hourly_history(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour bucket and domain over the whole history."""
     return reports.domain_hourly_history(clean_events(spark, root))
 
 
 def bot_human_hourly_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and domain: flagged-bot events, other events, total and bot share."""
     return reports.bot_human_hourly_split(clean_events(spark, root))
 
 
 def sliding_top_users(spark: SparkSession, root: str, k: int = reports.TOP_K) -> DataFrame:
+    """Top-k (user, name) ranking of every six-hour window sliding by one hour."""
     return reports.sliding_top_users(clean_events(spark, root), k)
 
 
 def activity_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Events, distinct users and distinct domains per UTC hour of day."""
     return profiles.activity_by_hour_of_day(clean_events(spark, root))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per user: volumes, first and last activity, latest name."""
     return profiles.user_activity_summary(clean_events(spark, root))
 
 
 def user_lifetime_page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pages and events per user over the whole history."""
     return profiles.user_lifetime_page_counts(clean_events(spark, root))
 
 
 def user_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Users seen under several names, the names in order of first use."""
     return profiles.user_renames(clean_events(spark, root))
 
 
 def page_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Page ids created on more than one domain, with those domains."""
     return profiles.page_id_collisions(clean_events(spark, root))
 
 
 def redelivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Messages delivered more than once and how many versions their copies show."""
     return profiles.redelivery_audit(read_page_creations(spark, root))
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour bucket: events arriving after first publication or after the last correction."""
     return profiles.late_arrival_audit(clean_events(spark, root, keep_arrival=True))
 
 
 def late_data_final_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and domain: counts seen at first publication, at the last correction and in total."""
     return profiles.late_data_final_counts(clean_events(spark, root, keep_arrival=True))
 
 
 def approx_domain_page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct pages per domain."""
     return sketches.approx_domain_page_counts(clean_events(spark, root))
 
 
 def approx_active_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct active users per hour bucket."""
     return sketches.approx_active_users_per_hour(clean_events(spark, root))
 
 
 def heavy_hitter_users(spark: SparkSession, root: str,
                        share: float = sketches.DEFAULT_SHARE) -> DataFrame:
+    """Users holding at least ``share`` of all events, with their event counts."""
     return sketches.heavy_hitter_users(clean_events(spark, root), share)
 
 

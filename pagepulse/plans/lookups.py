@@ -16,19 +16,23 @@ DEFAULT_BETWEEN = ("2026-03-09 05:00:00", "2026-03-09 11:00:00")
 
 
 def list_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Every domain with a clean event."""
     return lookups.list_domains(clean_events(spark, root))
 
 
 def pages_by_user(spark: SparkSession, root: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
+    """Pages a user created with their kept titles, in text order of the page id."""
     user_pages = tables.user_pages_table(read_page_creations(spark, root))
     return lookups.pages_by_user(user_pages, user_id)
 
 
 def domain_page_count(spark: SparkSession, root: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """One row: distinct pages created on a domain (0 when unknown)."""
     return lookups.domain_page_count(clean_events(spark, root), domain)
 
 
 def all_domain_page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pages created on every domain."""
     return lookups.all_domain_page_counts(clean_events(spark, root))
 
 
@@ -44,15 +48,18 @@ def _user_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def active_users_in_hour(spark: SparkSession, root: str,
                          hour: int = lookups.DEFAULT_HOUR) -> DataFrame:
+    """Users active in one UTC hour of the day over all dates, with their event counts."""
     return lookups.active_users_in_hour(_user_hour(spark, root), hour)
 
 
 def active_users_all_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The users-in-an-hour answer for all 24 hours."""
     return lookups.active_users_all_hours(_user_hour(spark, root))
 
 
 def active_users_lifetime_pages(spark: SparkSession, root: str,
                                 hour: int = lookups.DEFAULT_HOUR) -> DataFrame:
+    """Users active in an hour of the day with their all-time distinct pages."""
     records = read_page_creations(spark, root)
     return lookups.active_users_lifetime_pages(
         tables.user_hour_table(records), tables.user_pages_table(records), hour)
@@ -60,15 +67,18 @@ def active_users_lifetime_pages(spark: SparkSession, root: str,
 
 def active_users_presence(spark: SparkSession, root: str,
                           hour: int = lookups.DEFAULT_HOUR) -> DataFrame:
+    """Users active in an hour of the day, each with the count 1."""
     return lookups.active_users_presence(_user_hour(spark, root), hour)
 
 
 def active_users_between(spark: SparkSession, root: str, start=DEFAULT_BETWEEN[0],
                          end=DEFAULT_BETWEEN[1]) -> DataFrame:
+    """Users with events in ``[start, end)`` and their event counts."""
     return lookups.active_users_between(clean_events(spark, root), start, end)
 
 
 def parse_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged lookup requests with validated, typed parameters."""
     return lookups.parse_lookup_requests(read_lookup_requests(spark, root))
 
 

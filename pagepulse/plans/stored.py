@@ -12,19 +12,23 @@ DEFAULT_REPORT = "first_request"
 
 
 def read_report(spark: SparkSession, root: str, report: str = DEFAULT_REPORT) -> DataFrame:
+    """Newest stored run per window of one report."""
     return stored_reports.read_report(read_stored_reports(spark, root), report)
 
 
 def latest_report_per_label(spark: SparkSession, root: str,
                             report: str = DEFAULT_REPORT) -> DataFrame:
+    """Newest stored row per hour label of one report (at most 24 rows)."""
     return stored_reports.latest_report_per_label(read_stored_reports(spark, root), report)
 
 
 def parse_stored_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed (domain, count) entries of the stored domain and bot reports."""
     return stored_reports.parse_stored_domain_counts(read_stored_reports(spark, root))
 
 
 def parse_stored_top_users(spark: SparkSession, root: str) -> DataFrame:
+    """Typed entries of the stored top-users report."""
     return stored_reports.parse_stored_top_users(read_stored_reports(spark, root))
 
 

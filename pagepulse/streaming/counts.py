@@ -64,6 +64,7 @@ def recount_batch(batch: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The stored hourly counts (empty before the first batch)."""
     full = T.StructType(COUNTS_STORED.fields + [T.StructField(WINDOW_KEY, T.LongType())])
     try:
         return spark.read.schema(full).parquet(out + "/hourly_counts").select(
@@ -76,6 +77,7 @@ def read_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_hourly_counts(spark: SparkSession, records_path: str, out: str, checkpoint: str,
                         until_done: bool = True, max_files_per_trigger: int | None = None):
+    """Run the hourly-count stream over the record files under ``records_path``."""
     records = read_stream(spark, records_path, S.PAGE_CREATIONS, max_files_per_trigger)
     return run_foreach_batch(records, lambda df, batch_id: recount_batch(df, out, batch_id),
                              checkpoint, "hourly_counts", until_done)

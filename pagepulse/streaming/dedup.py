@@ -44,6 +44,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 
 def emit_new(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write this micro-batch's first copies of keys no earlier batch emitted."""
     spark = batch.sparkSession
     candidates = first_copies(batch).persist()
     try:
@@ -66,17 +67,20 @@ def emit_new(batch: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_emitted(spark: SparkSession, out: str) -> DataFrame:
+    """Every row the de-duplicating stream has emitted."""
     return store.read_batches(spark, out, _STORED, _DATE).select(*S.PAGE_EVENT_COLUMNS)
 
 
 def start_dedup(spark: SparkSession, records_path: str, out: str, checkpoint: str,
                 until_done: bool = True, max_files_per_trigger: int | None = None):
+    """Run the de-duplicating stream over the record files under ``records_path``."""
     records = read_stream(spark, records_path, S.PAGE_CREATIONS, max_files_per_trigger)
     return run_foreach_batch(records, lambda df, batch_id: emit_new(df, out, batch_id),
                              checkpoint, "dedup", until_done)
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Run the de-duplicating stream over ``root``'s page creations and return its output."""
     out = dataset_root(spark, root) + "/stream_dedup"
     start_dedup(spark, table_glob(root, "page_creations"), out,
                 stream_checkpoint(spark, root, "dedup"))

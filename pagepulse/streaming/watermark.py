@@ -87,10 +87,12 @@ def start_corrected_counts(spark: SparkSession, records_path: str, out: str, che
 
 
 def read_corrected_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The stored counts of the update-mode view."""
     return spark.read.parquet(out).drop(WINDOW_KEY)
 
 
 def watermarked_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the one-hour watermarked view over ``root``'s page creations and return it."""
     out = dataset_root(spark, root) + "/watermarked_counts"
     start_watermarked_counts(spark, table_glob(root, "page_creations"), out,
                              stream_checkpoint(spark, root, "watermarked_counts"))
