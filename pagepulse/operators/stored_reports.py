@@ -99,18 +99,21 @@ def _sql(pattern: str) -> str:
     return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def reconcile_stored_domain_report(stored: DataFrame, history: DataFrame) -> DataFrame:
+def reconcile_stored_domain_report(stored: DataFrame, history: DataFrame,
+                                   report: str = "first_request",
+                                   value: str = "num_messages") -> DataFrame:
     """Stored per-domain hourly counts against counts recomputed from the
     events, for every stored window (newest run per window; legacy rows
-    without a window are left out)."""
-    newest = read_report(stored, "first_request").where(F.col("window_start").isNotNull())
-    parsed = parse_stored_domain_counts(
-        newest.withColumn("report", F.lit("first_request")))
+    without a window are left out).  ``history`` holds ``hour_start``,
+    ``domain`` and the recomputed ``value``; for the bot report it is the
+    per-hour count of flagged-bot events."""
+    newest = read_report(stored, report).where(F.col("window_start").isNotNull())
+    parsed = parse_stored_domain_counts(newest.withColumn("report", F.lit(report)))
     stored_counts = (parsed.join(newest.select("run_id", "window_start"), "run_id")
                      .groupBy("window_start", "domain").agg(F.sum("num").alias("stored")))
     windows = newest.select("window_start").distinct()
     recomputed = (history.select(F.col("hour_start").alias("window_start"), "domain",
-                                 F.col("num_messages").alias("recomputed"))
+                                 F.col(value).alias("recomputed"))
                   .join(windows, "window_start", "left_semi"))
     both = stored_counts.join(recomputed, ["window_start", "domain"], "full_outer")
     return both.select("window_start", "domain", "stored", "recomputed",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.operators import reports, stored_reports
 from pagepulse.plans.events import CLEAN_EVENTS_CTE_SQL, clean_events
@@ -87,6 +88,16 @@ parsed AS (
 PARSE_STORED_DOMAIN_COUNTS_SQL = "WITH " + _parsed_counts_sql("stored_reports") + (
     "SELECT run_id, report, domain, num FROM parsed")
 
+def reconcile_stored_bot_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored per-domain hourly bot counts against flagged-bot events
+    recounted from the page creations, for every stored window."""
+    events = clean_events(spark, root)
+    bots = (events.where(F.col("user_is_bot")).groupBy("hour_start", "domain")
+            .agg(F.count(F.lit(1)).alias("created_by_bots")))
+    return stored_reports.reconcile_stored_domain_report(
+        read_stored_reports(spark, root), bots, "second_request", "created_by_bots")
+
+
 RECONCILE_STORED_DOMAIN_REPORT_SQL = CLEAN_EVENTS_CTE_SQL + f""",
 newest AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY run_at DESC, run_id DESC) AS r
@@ -101,3 +112,19 @@ SELECT coalesce(s.window_start, h.window_start) AS window_start,
        coalesce(h.recomputed, 0) - coalesce(s.stored, 0) AS diff
 FROM stored s FULL OUTER JOIN hist h
   ON s.window_start = h.window_start AND s.domain = h.domain"""
+
+RECONCILE_STORED_BOT_REPORT_SQL = CLEAN_EVENTS_CTE_SQL + f""",
+newest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY run_at DESC, run_id DESC) AS r
+  FROM stored_reports WHERE report = 'second_request' AND window_start IS NOT NULL) WHERE r = 1),
+{_parsed_counts_sql("newest")},
+stored AS (SELECT n.window_start, p.domain, CAST(sum(p.num) AS BIGINT) AS stored
+           FROM parsed p JOIN newest n USING (run_id) GROUP BY n.window_start, p.domain),
+hist AS (SELECT hour_start AS window_start, domain, count(*) AS recomputed FROM clean
+         WHERE user_is_bot AND hour_start IN (SELECT window_start FROM newest)
+         GROUP BY hour_start, domain)
+SELECT coalesce(s.window_start, h.window_start) AS window_start,
+       coalesce(s.domain, h.domain) AS domain, s.stored, h.recomputed,
+       coalesce(h.recomputed, 0) - coalesce(s.stored, 0) AS diff
+FROM stored s FULL OUTER JOIN hist h
+  ON s.window_start = h.window_start AND s.domain = h.domain"""
