@@ -195,3 +195,39 @@ def write_quarantine(rejected: DataFrame, root: str, batch_id: int) -> None:
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     df = store.read_batches(spark, table_dir(root, QUARANTINE), QUARANTINE_STORED)
     return df.select(*QUARANTINE_STORED.fieldNames()).distinct()
+
+
+def compact_store(spark: SparkSession, source: str, target: str) -> None:
+    """Write the merged state of every table under ``source`` to ``target``
+    as a single batch in the same layout.
+
+    Each micro-batch adds a folder per table (and per date for the facts);
+    reads merge them all.  Compaction pays that merge once: readers switch
+    to ``target``, which holds one row per key.  ``source`` is left as it
+    is, so readers of it are never disturbed.
+    """
+    facts = read_facts(spark, source, keep_order=True)
+    store.write_batch(facts.select(*FACT_STORED.fieldNames(), "event_date"),
+                      table_dir(target, FACTS), 0, ["event_date"],
+                      sort_by=["hour_start", "message_id"])
+    for name in LOOKUPS:
+        merged = _read_lookup_with_order(spark, source, name)
+        store.write_batch(merged, table_dir(target, name), 0, sort_by=LOOKUP_KEYS[name])
+    store.write_batch(read_quarantine(spark, source), table_dir(target, QUARANTINE), 0)
+
+
+def _read_lookup_with_order(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A lookup table merged across batches, keeping its ordering columns."""
+    struct = LOOKUP_STORED[name]
+    df = store.read_batches(spark, table_dir(root, name), struct)
+    values = [f for f in struct.fieldNames()]
+    if name in (DOMAINS, DOMAIN_PAGES):
+        return df.select(*values).distinct()
+    if name == USER_PAGES:
+        keys, order = ["user_id", "page_id"], LT.TITLE_ORDER
+    elif name == PAGE_TITLES:
+        keys, order = ["page_id"], LT.TITLE_ORDER
+    else:
+        keys, order = ["hour", "user_id", "message_id"], ["received_at", "user_name"]
+    merged = latest_per_key(df, keys, order, [v for v in values if v not in keys])
+    return merged.select(*values)

@@ -97,3 +97,24 @@ def test_refresh_from_the_stored_facts(spark, data_dir):
     tables.event_fact_table(spark, root, out=store)
     got = refresh.refresh_from_store(spark, store, reports.DEFAULT_AS_OF)
     assert_same_rows(got, root, reports.REFRESH_REPORTS_SQL)
+
+
+def test_compacted_store_reads_the_same(spark, data_dir):
+    root = f"{data_dir}/odd"
+    source = tempfile.mkdtemp(prefix="store-")
+    target = tempfile.mkdtemp(prefix="compacted-")
+    records = read_page_creations(spark, root)
+    cut = records.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for batch_id, part in enumerate([records.where(F.col("received_at") < F.lit(cut)),
+                                     records.where(F.col("received_at") >= F.lit(cut))]):
+        ST.write_facts(part, source, batch_id)
+        for name in ST.LOOKUPS:
+            ST.write_lookup(part, source, name, batch_id)
+    ST.compact_store(spark, source, target)
+    assert _sorted(ST.read_facts(spark, target)) == _sorted(ST.read_facts(spark, source))
+    for name in ST.LOOKUPS:
+        assert _sorted(ST.read_lookup(spark, target, name)) == \
+            _sorted(ST.read_lookup(spark, source, name))
+    batches = {r[0] for r in spark.read.parquet(f"{target}/{ST.USER_PAGES}")
+               .select("batch_id").distinct().collect()}
+    assert batches == {0}
