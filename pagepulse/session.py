@@ -50,10 +50,10 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def warehouse_root(spark: SparkSession) -> str:
     """Shared root under which the library's derived tables live.
 
-    ``pagepulse.warehouse.dir`` wins; otherwise the shared folder the cluster
+    ``spark.pagepulse.warehouse.dir`` wins; otherwise the shared folder the cluster
     names in ``spark.checkpoint.dir``; otherwise ``spark.sql.warehouse.dir``.
     """
-    root = (_conf(spark, "pagepulse.warehouse.dir") or _conf(spark, "spark.checkpoint.dir")
+    root = (_conf(spark, "spark.pagepulse.warehouse.dir") or _conf(spark, "spark.checkpoint.dir")
             or _conf(spark, "spark.sql.warehouse.dir"))
     if not root:
         root = os.path.abspath("spark-warehouse")

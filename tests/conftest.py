@@ -37,7 +37,7 @@ def spark(scratch):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "pagepulse.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.pagepulse.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
