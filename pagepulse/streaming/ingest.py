@@ -3,10 +3,14 @@ quarantine out, one idempotent write per micro-batch."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse import schema as S
 from pagepulse.plans.feed import INGEST_FEED_BATCH_SQL, ingest_frames
+from pagepulse.plans.refresh import refresh_from_store
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import tables as ST
 from pagepulse.sources.feed import read_feed_text, with_frame_sequence
@@ -14,17 +18,34 @@ from pagepulse.sources.tables import table_glob
 from pagepulse.streaming.runner import read_stream, run_foreach_batch
 
 
+def _batch_handler(out: str, reports_out: str | None,
+                   clock: Callable[[], dt.datetime] | None):
+    def handle(df: DataFrame, batch_id: int) -> None:
+        ingest_frames(df, out, batch_id)
+        if reports_out is not None:
+            as_of = clock() if clock else dt.datetime.now(dt.timezone.utc)
+            refresh_from_store(df.sparkSession, out, as_of, reports_out)
+    return handle
+
+
 def start_feed_ingest(spark: SparkSession, frames_path: str, out: str, checkpoint: str,
-                      until_done: bool = True, max_files_per_trigger: int | None = None):
+                      until_done: bool = True, max_files_per_trigger: int | None = None,
+                      reports_out: str | None = None,
+                      clock: Callable[[], dt.datetime] | None = None):
     """Stream the frames under ``frames_path`` into the tables under ``out``.
 
     Every micro-batch decodes its frames once and writes the fact table,
     the five lookup tables and the quarantine as batch ``batch_id``.  No
     watermark is used: a frame is ingested however late its event time.
     A new checkpoint must come with a new ``out``, since batch ids restart.
+
+    With ``reports_out`` the hourly reports are refreshed from the stored
+    facts after each micro-batch, for the run time ``clock()`` (default: the
+    wall clock).  The refresh overwrites whole windows, so running it more
+    often than hourly only makes the reports fresher.
     """
     frames = read_stream(spark, frames_path, S.FEED_FRAMES, max_files_per_trigger)
-    return run_foreach_batch(frames, lambda df, batch_id: ingest_frames(df, out, batch_id),
+    return run_foreach_batch(frames, _batch_handler(out, reports_out, clock),
                              checkpoint, "feed_ingest", until_done)
 
 

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the micro-batch split, across a
 stop and restart, and when a micro-batch is processed twice."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -122,3 +123,19 @@ def test_captured_text_stream_equals_batch(spark, data_dir, work):
     for name in ST.LOOKUPS:
         assert sorted(rows_of(ST.read_lookup(spark, out, name)), key=repr) == \
             sorted(rows_of(ST.read_lookup(spark, batch_out, name)), key=repr)
+
+
+def test_ingest_refreshes_reports_after_each_batch(spark, data_dir, work):
+    """With a report folder, each micro-batch also refreshes the hourly
+    reports from the stored facts; the end state equals one refresh run."""
+    from pagepulse.plans.refresh import read_entries, refresh_from_store
+    root = f"{data_dir}/sf0.001"
+    folder = _split(f"{root}/feed_frames.parquet", "received_at, frame_seq", 2)
+    _release(folder, 2)
+    out, reports_out = f"{work}/out", f"{work}/reports"
+    as_of = dt.datetime(2026, 3, 9, 12, 30, tzinfo=dt.timezone.utc)
+    ingest.start_feed_ingest(spark, folder, out, f"{work}/cp", max_files_per_trigger=1,
+                             reports_out=reports_out, clock=lambda: as_of)
+    streamed = sorted(rows_of(read_entries(spark, reports_out)), key=repr)
+    again = sorted(rows_of(refresh_from_store(spark, out, as_of, f"{work}/direct")), key=repr)
+    assert streamed and streamed == again
