@@ -2,8 +2,9 @@
 
 Per-user features are built with grouped aggregates over the clean
 events; a logistic regression (Spark ML) is fitted on the users' own bot
-flags, leaving out every user with ``user_id % 10 == 0`` so they can judge
-the scores.  The flag itself is never a feature.
+flags, leaving out every user with ``user_id % 10 == 0`` so the scores can
+be evaluated on users the model never saw.  The flag itself is never a
+feature.
 """
 
 from __future__ import annotations

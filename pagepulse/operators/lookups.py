@@ -78,8 +78,8 @@ def active_users_lifetime_pages(user_hour: DataFrame, user_pages: DataFrame,
 
 
 def active_users_presence(user_hour: DataFrame, hour: int = DEFAULT_HOUR) -> DataFrame:
-    """Users active in an hour, each with the constant count 1 the original
-    web page displayed (the length of a one-row result)."""
+    """Users active in an hour, each with the constant count 1: the
+    presence view, whose figure is the length of a one-row result."""
     return (active_users_in_hour(user_hour, hour)
             .select("user_id", "user_name", F.lit(1).cast("bigint").alias("num_pages_created")))
 

@@ -42,8 +42,9 @@ def read_report(stored: DataFrame, report: str = "first_request") -> DataFrame:
 
 
 def latest_report_per_label(stored: DataFrame, report: str = "first_request") -> DataFrame:
-    """The original reader's view: newest row per hour label whatever the
-    date, so at most 24 rows."""
+    """The label view of a stored report: the newest row per hour label
+    whatever the date, so at most 24 rows, as a store keyed by the label
+    alone would hold them."""
     rows = stored.where(F.col("report") == F.lit(report))
     return _newest(rows, ["time_start"]).select(
         "time_start", "run_id", "run_at", "time_end", "window_start", "window_end", "statistics")
@@ -194,8 +195,8 @@ def render_report_text(domain_counts: DataFrame, bot_counts: DataFrame,
     """The three reports as stored text rows in the plain quote-free style.
 
     Entries of the two domain reports are ordered by domain; top users by
-    rank.  Every apostrophe is removed from the text, as the original
-    writer did.
+    rank.  Every apostrophe is removed from the text, as the stored text
+    style requires (it has no quoting).
     """
     first = nest_domain_report(domain_counts, "num_messages").select(
         F.lit("first_request").alias("report"), *HOUR_KEYS,
