@@ -109,14 +109,17 @@ def top_users(window_events: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())))
 
 
-def titles_of_users(window_events: DataFrame, users: DataFrame) -> DataFrame:
-    """For each user id in ``users`` (at most ``k`` rows, so broadcast), the
-    titles of all their window events in (event_ts, message_id) order."""
-    ids = F.broadcast(users.select("user_id").distinct())
-    own = window_events.join(ids, "user_id")
-    lists = own.groupBy("user_id").agg(
+def titles_of_ranked(window_events: DataFrame, top: DataFrame) -> DataFrame:
+    """Each ranked entry of ``top`` (at most ``k`` rows, so broadcast) with
+    the titles of all window events of its user id, in (event_ts,
+    message_id) order.  Joining on the user id alone gives a renamed user's
+    events to each of that user's ranks, and the top list is computed once."""
+    events = window_events.select("user_id", "event_ts", "message_id", "page_title")
+    own = events.join(F.broadcast(top), "user_id")
+    lists = own.groupBy("rank", "user_id", "user_name", "num_pages_created").agg(
         F.sort_array(F.collect_list(F.struct("event_ts", "message_id", "page_title"))).alias("_t"))
-    return lists.select("user_id", F.col("_t.page_title").alias("page_titles"))
+    return lists.select("rank", "user_id", "user_name", "num_pages_created",
+                        F.col("_t.page_title").alias("page_titles"))
 
 
 def top_users_with_titles(events: DataFrame, as_of, k: int = TOP_K) -> DataFrame:
@@ -127,12 +130,9 @@ def top_users_with_titles(events: DataFrame, as_of, k: int = TOP_K) -> DataFrame
     hold two ranks, each with all titles.
     """
     window_events = report_window(events, as_of)
-    top = top_users(window_events, k)
-    titles = titles_of_users(window_events, top)
-    return (top.join(titles, "user_id", "left")
-               .select("rank", "user_id", "user_name", "num_pages_created",
-                       F.coalesce("page_titles", F.array().cast("array<string>")).alias("page_titles"),
-                       *_window_columns(as_of)[:2]))
+    ranked = titles_of_ranked(window_events, top_users(window_events, k))
+    return ranked.select("rank", "user_id", "user_name", "num_pages_created", "page_titles",
+                         *_window_columns(as_of)[:2])
 
 
 def sliding_top_users(events: DataFrame, k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
