@@ -52,13 +52,12 @@ def user_renames(events: DataFrame) -> DataFrame:
 
 
 def page_id_collisions(events: DataFrame) -> DataFrame:
-    """Page ids whose events span two or more domains."""
-    per_domain = events.select("page_id", "domain").distinct()
-    domains = per_domain.groupBy("page_id").agg(F.sort_array(F.collect_list("domain")).alias("domains"))
-    domains = domains.where(F.size("domains") >= 2)
-    titles = (events.select("page_id", "page_title").distinct()
-              .groupBy("page_id").agg(F.count(F.lit(1)).alias("title_count")))
-    return (domains.join(titles, "page_id")
+    """Page ids whose events span two or more domains.  One pass over the
+    events; a page's domain set is bounded by the number of domains."""
+    per_page = events.groupBy("page_id").agg(
+        F.array_sort(F.collect_set("domain")).alias("domains"),
+        F.countDistinct("page_title").alias("title_count"))
+    return (per_page.where(F.size("domains") >= 2)
             .select("page_id", F.size("domains").cast("bigint").alias("domain_count"),
                     "domains", "title_count"))
 

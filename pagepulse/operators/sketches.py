@@ -39,7 +39,7 @@ def heavy_hitter_users(events: DataFrame, share: float = DEFAULT_SHARE) -> DataF
     exact, inside any error bound a sketch would allow.
     """
     per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = events.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
+    total = per_user.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))
     flagged = (per_user.withColumn("_k", F.lit(1))
                .join(F.broadcast(total), "_k")
                .where(F.col("n") >= F.lit(share) * F.col("total")))
