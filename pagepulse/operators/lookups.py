@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.text import trim_whitespace
 from pagepulse.operators.cleaning import within
+from pagepulse.session import materialize
 
 DEFAULT_HOUR = 14
 
@@ -157,8 +158,12 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
     req = parsed.where(F.col("question").startswith("category_b_"))
     ok = req.where(F.col("valid"))
 
+    # One row per domain, computed once: the domain list of category_b_1 and
+    # the page counts of category_b_3 both come from it.
+    counts = materialize(all_domain_page_counts(events))
+
     b1 = ok.where(F.col("question") == "category_b_1").select("request_id", "question")
-    domains = list_domains(events).withColumn("question", F.lit("category_b_1"))
+    domains = counts.select("domain").withColumn("question", F.lit("category_b_1"))
     a1 = _answer(b1.join(domains, "question", "left"),
                  empty=F.col("domain").isNull(), domain=F.col("domain"))
 
@@ -170,7 +175,6 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
                  page_id=F.col("_page_id"), page_title=F.col("_page_title"))
 
     b3 = ok.where(F.col("question") == "category_b_3").select("request_id", "question", "domain")
-    counts = all_domain_page_counts(events)
     a3 = _answer(b3.join(counts, "domain", "left"),
                  empty=F.lit(False),
                  domain=F.col("domain"),
