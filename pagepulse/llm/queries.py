@@ -137,5 +137,5 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes that occur
     elsewhere too: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return repeats.without_repeats(docs).select("doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans",
-                                                F.sha2("unique.kept", 256).alias("kept_sha256"))
+    return repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                                F.sha2("kept", 256).alias("kept_sha256"))
