@@ -25,7 +25,7 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
                       re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
 SENSITIVE = re.compile(r"password|passwd|pwd|secret|token|api.?key|private.?key|access.?key|credential|bearer|auth",
                        re.IGNORECASE)
 BEFORE, CONTEXT = 48, 512
@@ -82,7 +82,8 @@ def novel_spans(judge: NoveltyJudge, text: str, rules: list[tuple[int, int, int]
             # The search window may cut the string: take all of it.
             start, end = m.start(), CANDIDATE.match(text, m.start()).end()
             if start not in found and all(end <= s or e <= start for s, _, e in rules):
-                found[start] = end if judge.added(text, start, end) >= NOVELTY else 0
+                mixed = len(SWITCH.findall(text, start, end)) >= LEAST_SWITCHES
+                found[start] = end if mixed and judge.added(text, start, end) >= NOVELTY else 0
     return [(start, 3, end) for start, end in found.items() if end]
 
 
