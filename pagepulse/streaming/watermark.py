@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse import schema as S
 from pagepulse.functions import time as TF
 from pagepulse.operators.cleaning import passing_rows
 from pagepulse.session import dataset_root, stream_checkpoint
+from pagepulse.sinks.store import BATCH_COL, read_batches, write_batch
 from pagepulse.sources.tables import table_glob
 from pagepulse.streaming.runner import read_stream
 
@@ -54,15 +56,7 @@ def start_watermarked_counts(spark: SparkSession, records_path: str, out: str,
 
 
 CORRECTION_DELAY = "6 hours"
-WINDOW_KEY = "window_hour"
-
-
-def _upsert_windows(batch: DataFrame, out: str) -> None:
-    """Overwrite the stored counts of every window this update carries."""
-    keyed = batch.withColumn(
-        WINDOW_KEY, F.floor(F.unix_micros("window_start") / TF.MICROS_PER_HOUR).cast("long"))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(WINDOW_KEY).parquet(out))
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, domain string, num_messages long"
 
 
 def start_corrected_counts(spark: SparkSession, records_path: str, out: str, checkpoint: str,
@@ -71,13 +65,13 @@ def start_corrected_counts(spark: SparkSession, records_path: str, out: str, che
     """Hourly counts in update mode: a window's count is re-emitted each
     time late records change it, until the watermark passes it ``delay``
     after its end, mirroring how the hourly reports keep correcting an hour
-    for six hours.  Each update overwrites the changed windows' partitions,
-    so a replayed micro-batch writes the same counts again."""
+    for six hours.  Each micro-batch stores the counts it changed under its
+    own id, so a replayed one writes the same counts again."""
     records = read_stream(spark, records_path, S.PAGE_CREATIONS, max_files_per_trigger)
     writer = (watermarked_counts(records, delay).writeStream
               .queryName("corrected_counts").outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _upsert_windows(df, out)))
+              .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id)))
     if until_done:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -87,8 +81,10 @@ def start_corrected_counts(spark: SparkSession, records_path: str, out: str, che
 
 
 def read_corrected_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The stored counts of the update-mode view."""
-    return spark.read.parquet(out).drop(WINDOW_KEY)
+    """The newest stored count of every window and domain."""
+    updates = read_batches(spark, out, T.StructType.fromDDL(WINDOW_COUNTS))
+    return updates.groupBy("window_start", "window_end", "domain").agg(
+        F.max_by("num_messages", BATCH_COL).alias("num_messages"))
 
 
 def watermarked_hourly_counts(spark: SparkSession, root: str) -> DataFrame:

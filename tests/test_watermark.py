@@ -26,9 +26,9 @@ def _write(folder, name, rows):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def _row(mid, hour, minute):
+def _row(mid, hour, minute, domain="en"):
     ts = dt.datetime(2024, 1, 1, hour, minute, tzinfo=UTC)
-    return (mid, ts, ts, "en", 1, "Ann", False, 1, "T")
+    return (mid, ts, ts, domain, 1, "Ann", False, 1, "T")
 
 
 def test_late_records_are_dropped_and_hours_close_once(spark):
@@ -61,3 +61,15 @@ def test_update_mode_corrects_windows_until_the_delay(spark):
             for r in read_corrected_counts(spark, out + "/counts").collect()}
     assert (10, 2) in rows and (12, 1) in rows and (16, 1) in rows
     assert all(hour != 8 for hour, _ in rows)
+
+
+def test_a_late_record_keeps_the_other_domains_of_its_hour(spark):
+    from pagepulse.streaming.watermark import read_corrected_counts, start_corrected_counts
+    src = tempfile.mkdtemp(prefix="dom-src-")
+    out = tempfile.mkdtemp(prefix="dom-out-")
+    _write(src, "a.parquet", [_row("a", 10, 5), _row("b", 10, 6, "de")])
+    start_corrected_counts(spark, src, out + "/counts", out + "/cp")
+    _write(src, "b.parquet", [_row("c", 10, 20)])
+    start_corrected_counts(spark, src, out + "/counts", out + "/cp")
+    rows = {(r["domain"], r["num_messages"]) for r in read_corrected_counts(spark, out + "/counts").collect()}
+    assert rows == {("en", 2), ("de", 1)}
