@@ -47,15 +47,3 @@ def read_known_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_stored_reports(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "stored_reports", S.STORED_REPORTS)
-
-
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread an input that arrives in fewer partitions than the
-    cluster has cores (one file with one row group is read by one task), so
-    per-row work such as JSON decoding uses every core.  Inputs that are
-    already split at least that finely are returned unchanged: no shuffle
-    is added where the scan is parallel already."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
