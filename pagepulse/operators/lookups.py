@@ -109,9 +109,9 @@ def parse_lookup_requests(requests: DataFrame) -> DataFrame:
     """
     q = F.col("question")
     p = F.col("parameter")
-    id_ok = p.isNotNull() & p.rlike("^[0-9]{1,18}$")
+    id_ok = p.isNotNull() & p.rlike(r"^[0-9]{1,18}\z")
     head = trim_whitespace(F.substring_index(p, ":", 1))
-    hour_val = F.when(head.rlike("^[0-9]{1,2}$"), head.cast("int"))
+    hour_val = F.when(head.rlike(r"^[0-9]{1,2}\z"), head.cast("int"))
     hour_ok = p.isNotNull() & hour_val.isNotNull() & (hour_val <= 23)
     valid = (F.when(q.isin("category_b_1", *REPORT_QUESTIONS), F.lit(True))
              .when(q.isin("category_b_2", "category_b_4"), id_ok)
@@ -177,7 +177,6 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
     b3 = ok.where(F.col("question") == "category_b_3").select("request_id", "question", "domain")
     a3 = _answer(b3.join(counts, "domain", "left"),
                  empty=F.lit(False),
-                 domain=F.col("domain"),
                  num=F.coalesce("num_articles", F.lit(0).cast("bigint")))
 
     b4 = ok.where(F.col("question") == "category_b_4").select("request_id", "question", "page_id")
@@ -185,7 +184,6 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
                             F.lit(True).alias("_hit"))
     a4 = _answer(b4.join(pt, "page_id", "left"),
                  empty=F.col("_hit").isNull(),
-                 page_id=F.when(F.col("_hit"), F.col("page_id")),
                  page_title=F.col("_page_title"))
 
     b5 = ok.where(F.col("question") == "category_b_5").select("request_id", "question", "hour")

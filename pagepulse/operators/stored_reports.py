@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 STORED_COLUMNS = ["run_id", "run_at", "time_start", "time_end", "window_start",
                   "window_end", "statistics"]
 
-# Plain-text entry forms of the stored statistics.  A domain holds no
-# braces and no ", " or ": " (a lone ',' or ':' is allowed).
-_NAME = r"(?:[^{}:,]|:(?! )|,(?! ))*"
-DOMAIN_ENTRY = r"(?s)^\{(" + _NAME + r"): ([0-9]+)\}$"
-BOT_ENTRY = r"(?s)^\{domain: (" + _NAME + r"), created_by_bots: ([0-9]+)\}$"
+# Plain-text entry forms of the stored statistics.
+DOMAIN_ENTRY = r"(?s)^\{(.*): ([0-9]+)\}\z"
+BOT_ENTRY = r"(?s)^\{domain: (.*), created_by_bots: ([0-9]+)\}\z"
+# What a domain can't hold; a lone ',' or ':' is allowed.
+NOT_IN_DOMAIN = ("{", "}", ", ", ": ")
 # The entry list inside the outer brackets; (?s) lets names and titles
 # hold any line separator.
 LIST_BODY = r"(?s)^\[(.*)\]$"
@@ -71,6 +71,8 @@ def parse_stored_domain_counts(stored: DataFrame) -> DataFrame:
         F.regexp_extract("e", BOT_ENTRY, 2).alias("n"),
         F.col("e").rlike(BOT_ENTRY).alias("ok"))
     both = first.unionByName(second).where(F.col("ok"))
+    for part in NOT_IN_DOMAIN:
+        both = both.where(~F.col("domain").contains(part))
     return both.select("run_id", "report", "domain",
                        F.expr("try_cast(n AS BIGINT)").alias("num")).where(F.col("num").isNotNull())
 

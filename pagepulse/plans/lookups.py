@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagepulse.functions import time as TF
 from pagepulse.operators import lookups, tables
 from pagepulse.plans.events import (CLEAN_EVENTS_CTE_SQL, PASSING_ROWS_SQL, UTC_HOUR_SQL,
                                     clean_events)
@@ -74,7 +75,9 @@ def active_users_presence(spark: SparkSession, root: str,
 def active_users_between(spark: SparkSession, root: str, start=DEFAULT_BETWEEN[0],
                          end=DEFAULT_BETWEEN[1]) -> DataFrame:
     """Users with events in ``[start, end)`` and their event counts."""
-    return lookups.active_users_between(clean_events(spark, root), start, end)
+    # Whole hours reach the scan; the exact range is applied to the clean events.
+    hours = clean_events(spark, root, TF.floor_hour(start), TF.floor_hour(end) + TF.HOUR)
+    return lookups.active_users_between(hours, start, end)
 
 
 def parse_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -224,10 +227,10 @@ UNION ALL
 SELECT r.request_id, r.question, u.page_id IS NULL, NULL, u.page_id, u.page_title, NULL, NULL, NULL
 FROM ok r LEFT JOIN user_pages u ON u.user_id = r.user_id WHERE r.question = 'category_b_2'
 UNION ALL
-SELECT r.request_id, r.question, false, r.domain, NULL, NULL, NULL, NULL, coalesce(c.n, 0)
+SELECT r.request_id, r.question, false, NULL, NULL, NULL, NULL, NULL, coalesce(c.n, 0)
 FROM ok r LEFT JOIN domain_counts c ON c.domain = r.domain WHERE r.question = 'category_b_3'
 UNION ALL
-SELECT r.request_id, r.question, t.page_id IS NULL, NULL, t.page_id, t.page_title, NULL, NULL, NULL
+SELECT r.request_id, r.question, t.page_id IS NULL, NULL, NULL, t.page_title, NULL, NULL, NULL
 FROM ok r LEFT JOIN page_titles t ON t.page_id = r.page_id WHERE r.question = 'category_b_4'
 UNION ALL
 SELECT r.request_id, r.question, h.user_id IS NULL, NULL, NULL, NULL, h.user_id, h.user_name, h.n

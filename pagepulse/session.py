@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,37 +50,28 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def warehouse_root(spark: SparkSession) -> str:
     """Shared root under which the library's derived tables live.
 
-    ``spark.pagepulse.warehouse.dir`` wins; otherwise the shared folder the cluster
-    names in ``spark.checkpoint.dir``; otherwise ``spark.sql.warehouse.dir``.
+    ``spark.pagepulse.warehouse.dir`` wins; otherwise the shared folder the
+    cluster names in ``spark.checkpoint.dir``.  Only a local session may do
+    without both: its tables go to ``spark.sql.warehouse.dir``.
     """
-    root = (_conf(spark, "spark.pagepulse.warehouse.dir") or _conf(spark, "spark.checkpoint.dir")
-            or _conf(spark, "spark.sql.warehouse.dir"))
+    root = _conf(spark, "spark.pagepulse.warehouse.dir") or _conf(spark, "spark.checkpoint.dir")
     if not root:
-        root = os.path.abspath("spark-warehouse")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        root = _conf(spark, "spark.sql.warehouse.dir") or os.path.abspath("spark-warehouse")
     return root.rstrip("/")
 
 
-@functools.lru_cache(maxsize=1)
-def build_digest() -> str:
-    """A short digest of the library's source.  Default output folders
-    include it, so tables and stream checkpoints written by one version of
-    the jobs are never resumed or merged by a different version."""
-    package = os.path.dirname(os.path.abspath(__file__))
-    sha = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    sha.update(name.encode("utf-8"))
-                    sha.update(fh.read())
-    return sha.hexdigest()[:8]
+# Part of every default output folder.  Raise it when stored tables or stream
+# states can no longer be read by the jobs.
+LAYOUT_VERSION = 1
 
 
 def _input_key(input_root: str) -> str:
     norm = input_root.rstrip("/")
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(norm) or "root"
-    return f"{base}-{digest}-{build_digest()}"
+    return f"{base}-{digest}-v{LAYOUT_VERSION}"
 
 
 def dataset_root(spark: SparkSession, input_root: str) -> str:
@@ -88,7 +79,7 @@ def dataset_root(spark: SparkSession, input_root: str) -> str:
 
     Tables built from different inputs must not merge, so each input folder
     gets its own stable sub-folder: its base name plus a short digest of the
-    full path (and of the library build).  Production jobs pass explicit
+    full path.  Production jobs pass explicit
     table paths instead.
     """
     return f"{warehouse_root(spark)}/pagepulse/{_input_key(input_root)}"
