@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm.shared import stored
 
+# Vectors of one leaf that a task compares at once, on average.
+PART = 20_000
+
 
 @dataclasses.dataclass
 class Forest:
@@ -118,7 +121,7 @@ def nearest_in_leaf(count: int):
 
 
 def nearest(vectors: DataFrame, is_query: str, count: int = 5, key: str = "vec_id", column: str = "embedding",
-            trees: int = 5, share: float = 0.28, leaf_size: int = 100, sample: int = 20_000) -> DataFrame:
+            trees: int = 5, share: float = 0.28, depth: int = 5, sample: int = 20_000) -> DataFrame:
     """The ``count`` nearest other vectors of each query: query_id, rank,
     ``key``, score (cosine), nearest first, ties to the smaller key.
 
@@ -127,7 +130,7 @@ def nearest(vectors: DataFrame, is_query: str, count: int = 5, key: str = "vec_i
     null or non-finite component take no part; repeated rows count once.
     ``sample`` bounds the vectors on which the trees are built, ``share`` is the
     part of all leaves a query opens: more finds more true neighbours and takes
-    longer.  Leaves that outgrow the sample's trees are searched in parts.
+    longer.  Large leaves are searched in parts.
     """
     spark = vectors.sparkSession
     usable = (vectors.where(F.col(key).isNotNull() & F.col(column).isNotNull())
@@ -145,11 +148,10 @@ def nearest(vectors: DataFrame, is_query: str, count: int = 5, key: str = "vec_i
     candidates = stored(usable.select("id", "vector", F.dense_rank().over(same).alias("place"))
                         .where(F.col("place") <= count + 1).select("id", "vector"))
     picked = candidates.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
-    depth = max(1, int(np.log2(max(2, min(lengths["count"], sample * 4) / leaf_size))))
     forest = grow_forest(_units(_matrix(picked["vector"])), trees, depth)
     shared = spark.sparkContext.broadcast(forest)
     opened = max(1, round(share * forest.leaves * trees))
-    parts = -(-lengths["count"] // (forest.leaves * 40 * leaf_size))
+    parts = -(-lengths["count"] // (forest.leaves * PART))
 
     @F.pandas_udf("array<int>")
     def leaves_of(column: pd.Series) -> pd.Series:
