@@ -16,7 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.session import materialize
+
 HOLDOUT_MODULUS = 10
+SCORE_DIGITS = 6
 
 FEATURES = ["log_events", "pages_per_event", "log_domains", "hours_covered",
             "hour_entropy", "log_events_per_hour", "name_says_bot", "name_has_digit",
@@ -30,7 +33,7 @@ def user_features(events: DataFrame) -> DataFrame:
     spread = per_hour.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("hours"),
         F.sum("n").alias("total"),
-        F.collect_list("n").alias("_counts"))
+        F.sort_array(F.collect_list("n")).alias("_counts"))
     entropy = F.aggregate(
         "_counts", F.lit(0.0),
         lambda acc, n: acc - (n / F.col("total")) * F.log(n / F.col("total")))
@@ -61,24 +64,24 @@ def user_features(events: DataFrame) -> DataFrame:
 
 def bot_account_classifier(events: DataFrame) -> DataFrame:
     """``bot_score`` in [0, 1] for every user, and whether the user was held
-    out of training."""
+    out of training.
+
+    Rows are summed in a fixed order and scores rounded, so the same input
+    gives the same scores."""
     feats = user_features(events).withColumn(
         "is_holdout", F.pmod(F.col("user_id"), F.lit(HOLDOUT_MODULUS)) == 0)
-    feats = feats.withColumn("label", F.col("label_flag").cast("double")).persist()
-    try:
-        train = feats.where(~F.col("is_holdout"))
-        if not train.take(1):
-            # Nobody to learn from: every user gets the uninformative score.
-            return feats.select("user_id", "is_holdout", F.lit(0.5).alias("bot_score"))
-        model = Pipeline(stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                               regParam=0.01, elasticNetParam=0.0),
-        ]).fit(train)
-        scored = model.transform(feats)
-        return scored.select(
-            "user_id", "is_holdout",
-            vector_to_array("probability")[1].cast("double").alias("bot_score"))
-    finally:
-        feats.unpersist()
+    feats = materialize(feats.withColumn("label", F.col("label_flag").cast("double"))
+                        .repartition("user_id").sortWithinPartitions("user_id"))
+    train = feats.where(~F.col("is_holdout"))
+    if not train.take(1):
+        # Nobody to learn from: every user gets the uninformative score.
+        return feats.select("user_id", "is_holdout", F.lit(0.5).alias("bot_score"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+                           regParam=0.01, elasticNetParam=0.0),
+    ]).fit(train)
+    return model.transform(feats).select(
+        "user_id", "is_holdout",
+        F.round(vector_to_array("probability")[1].cast("double"), SCORE_DIGITS).alias("bot_score"))

@@ -39,9 +39,7 @@ def page_by_id(page_titles: DataFrame, page_id: int | None = None) -> DataFrame:
     """The kept title of ``page_id``; the least stored id when not given."""
     if page_id is not None:
         return page_titles.where(F.col("page_id") == F.lit(page_id).cast("bigint")).select("page_title")
-    least = page_titles.agg(F.min("page_id").alias("page_id"))
-    # One row on the right: a bounded broadcast, not a shuffle.
-    return page_titles.join(F.broadcast(least), "page_id").select("page_title")
+    return page_titles.orderBy("page_id").limit(1).select("page_title")
 
 
 def _users_in_hour(user_hour: DataFrame) -> DataFrame:
@@ -146,6 +144,29 @@ def _answer(df: DataFrame, **cols) -> DataFrame:
     return df.select(*exprs)
 
 
+# Parts into which the answers of a question with few distinct keys are split.
+ANSWER_PARTS = 64
+
+
+def requested(records: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
+    """The records whose ``key`` some valid request asks for.  ``key`` is a
+    grouping key of the lookup table built from them, so the answers stay the
+    same and only the pages or users asked for are aggregated."""
+    wanted = parsed.where(F.col("valid") & F.col(key).isNotNull()).select(key).distinct()
+    return records.join(wanted, key, "left_semi")
+
+
+def _join_few_keys(requests: DataFrame, answers: DataFrame, key: str, split_by: str) -> DataFrame:
+    """Requests with all answers of their ``key``, of which there are at most
+    24.  The answers of one key are split by a hash of ``split_by``, so that no
+    task holds them all.  Requests without an answer keep one row."""
+    part = F.pmod(F.xxhash64(split_by), F.lit(ANSWER_PARTS)).cast("int")
+    asked = requests.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ANSWER_PARTS - 1))))
+    found = asked.join(answers.withColumn("_part", part), [key, "_part"])
+    answered = F.broadcast(answers.select(key).distinct())
+    return found.unionByName(requests.join(answered, key, "left_anti"), allowMissingColumns=True)
+
+
 def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: DataFrame,
                            page_titles: DataFrame, user_hour: DataFrame) -> DataFrame:
     """Answer every logged lookup in one batch.
@@ -164,7 +185,7 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
 
     b1 = ok.where(F.col("question") == "category_b_1").select("request_id", "question")
     domains = counts.select("domain").withColumn("question", F.lit("category_b_1"))
-    a1 = _answer(b1.join(domains, "question", "left"),
+    a1 = _answer(_join_few_keys(b1, domains, "question", "domain"),
                  empty=F.col("domain").isNull(), domain=F.col("domain"))
 
     b2 = ok.where(F.col("question") == "category_b_2").select("request_id", "question", "user_id")
@@ -187,8 +208,8 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
                  page_title=F.col("_page_title"))
 
     b5 = ok.where(F.col("question") == "category_b_5").select("request_id", "question", "hour")
-    users = active_users_all_hours(user_hour)
-    a5 = _answer(b5.join(users, "hour", "left"),
+    users = materialize(active_users_all_hours(user_hour))
+    a5 = _answer(_join_few_keys(b5, users, "hour", "user_id"),
                  empty=F.col("user_id").isNull(),
                  user_id=F.col("user_id"), user_name=F.col("user_name"),
                  num=F.col("num_pages_created"))

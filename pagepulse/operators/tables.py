@@ -36,6 +36,13 @@ def user_pages_table(records: DataFrame, with_order: bool = False) -> DataFrame:
     return latest_per_key(passing_rows(records), ["user_id", "page_id"], TITLE_ORDER, values)
 
 
+def user_pages_by_domain(records: DataFrame, with_order: bool = False) -> DataFrame:
+    """One title per (domain, user_id, page_id), the last one written, so equal
+    page ids on two domains stay apart."""
+    values = ["page_title", "event_ts", "message_id"] + (["received_at"] if with_order else [])
+    return latest_per_key(passing_rows(records), ["domain", "user_id", "page_id"], TITLE_ORDER, values)
+
+
 def page_titles_table(records: DataFrame, with_order: bool = False) -> DataFrame:
     """The last-written title of each page id across all domains."""
     values = ["page_title", "event_ts", "message_id"] + (["received_at"] if with_order else [])

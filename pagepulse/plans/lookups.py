@@ -89,9 +89,12 @@ def answer_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged lookup question against all events."""
     records = read_page_creations(spark, root)
     parsed = lookups.parse_lookup_requests(read_lookup_requests(spark, root))
+    by_hour = records.withColumn("hour", TF.utc_hour("event_ts"))
     return lookups.answer_lookup_requests(
-        parsed, clean_events(spark, root), tables.user_pages_table(records),
-        tables.page_titles_table(records), tables.user_hour_table(records))
+        parsed, clean_events(spark, root),
+        tables.user_pages_table(lookups.requested(records, parsed, "user_id")),
+        tables.page_titles_table(lookups.requested(records, parsed, "page_id")),
+        tables.user_hour_table(lookups.requested(by_hour, parsed, "hour")))
 
 
 # ---------------------------------------------------------------------------

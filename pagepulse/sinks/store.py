@@ -38,11 +38,18 @@ def _with_partition_fields(struct: T.StructType, extra: Sequence[T.StructField])
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id``, replacing only that batch's
-    partitions.  Rows are not shuffled by partition value: a date can hold a
-    large share of the data, so every task writes its own file per date.
-    ``sort_by`` orders rows inside each file, so the Parquet min/max
-    statistics of a row group let a point lookup on those columns skip it."""
+    partitions.
+
+    Rows are brought together by partition value, so a date gets few files;
+    adaptive execution splits a date that holds a large share of the data.
+    Without partition columns, files hold ranges of ``sort_by``.  Rows are
+    sorted by it inside each file too, so a point lookup on those columns
+    skips most files and row groups by their min/max statistics."""
     out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    if partition_cols:
+        out = out.hint("rebalance", *partition_cols)
+    elif sort_by:
+        out = out.repartitionByRange(*sort_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_cols, BATCH_COL, *sort_by)
     (out.write.mode("overwrite")

@@ -9,6 +9,7 @@ read back as the same table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ USER_PAGES = "user_pages"
 DOMAIN_PAGES = "domain_pages"
 PAGE_TITLES = "page_titles"
 USER_HOUR = "user_hour"
+USER_PAGES_BY_DOMAIN = "user_pages_by_domain"
 QUARANTINE = "quarantine"
 
 # Order deciding which copy of an event is kept: the latest arrival, then
@@ -62,6 +64,9 @@ LOOKUP_STORED = {
                              T.StructField("received_at", T.TimestampType())]),
 }
 
+LOOKUP_STORED[USER_PAGES_BY_DOMAIN] = T.StructType(
+    [T.StructField("domain", T.StringType()), *LOOKUP_STORED[USER_PAGES].fields])
+
 QUARANTINE_STORED = T.StructType([
     T.StructField("frame_seq", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -149,6 +154,7 @@ def lookup_rows(records: DataFrame, name: str) -> DataFrame:
         USER_PAGES: lambda r: LT.user_pages_table(r, with_order=True),
         PAGE_TITLES: lambda r: LT.page_titles_table(r, with_order=True),
         USER_HOUR: lambda r: LT.user_hour_table(r, with_order=True),
+        USER_PAGES_BY_DOMAIN: lambda r: LT.user_pages_by_domain(r, with_order=True),
     }
     return builders[name](records).select(*LOOKUP_STORED[name].fieldNames())
 
@@ -160,6 +166,7 @@ LOOKUP_KEYS = {
     USER_PAGES: ["user_id", "page_id"],
     PAGE_TITLES: ["page_id"],
     USER_HOUR: ["hour", "user_id"],
+    USER_PAGES_BY_DOMAIN: ["domain", "user_id", "page_id"],
 }
 
 
@@ -168,20 +175,27 @@ def write_lookup(records: DataFrame, root: str, name: str, batch_id: int) -> Non
                       sort_by=LOOKUP_KEYS[name])
 
 
-def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A lookup table with its key rule applied across batches."""
-    struct = LOOKUP_STORED[name]
-    df = store.read_batches(spark, table_dir(root, name), struct)
-    if name in (DOMAINS, DOMAIN_PAGES):
-        return df.select(*struct.fieldNames()).distinct()
-    if name == USER_PAGES:
-        return latest_per_key(df, ["user_id", "page_id"], LT.TITLE_ORDER,
-                              ["page_title", "event_ts", "message_id"])
-    if name == PAGE_TITLES:
-        return latest_per_key(df, ["page_id"], LT.TITLE_ORDER,
-                              ["page_title", "event_ts", "message_id"])
-    return latest_per_key(df, ["hour", "user_id", "message_id"], ["received_at", "user_name"],
-                          ["user_name", "event_ts"])
+# Keys of the tables that keep the last write of each key, and the order of writes.
+LAST_WRITES = {
+    USER_PAGES: (["user_id", "page_id"], LT.TITLE_ORDER),
+    USER_PAGES_BY_DOMAIN: (["domain", "user_id", "page_id"], LT.TITLE_ORDER),
+    PAGE_TITLES: (["page_id"], LT.TITLE_ORDER),
+    USER_HOUR: (["hour", "user_id", "message_id"], ["received_at", "user_name"]),
+}
+
+
+def read_lookup(spark: SparkSession, root: str, name: str,
+                only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                keep_order: bool = False) -> DataFrame:
+    """A lookup table with its key rule applied across batches.  ``only`` can
+    limit the stored rows by their key before the batches are merged."""
+    columns = LOOKUP_STORED[name].fieldNames()
+    df = only(store.read_batches(spark, table_dir(root, name), LOOKUP_STORED[name]))
+    if name not in LAST_WRITES:
+        return df.select(*columns).distinct()
+    keys, order = LAST_WRITES[name]
+    values = [c for c in columns if c not in keys and (keep_order or c != "received_at")]
+    return latest_per_key(df, keys, order, values)
 
 
 LOOKUPS = (DOMAINS, USER_PAGES, DOMAIN_PAGES, PAGE_TITLES, USER_HOUR)
@@ -211,23 +225,6 @@ def compact_store(spark: SparkSession, source: str, target: str) -> None:
                       table_dir(target, FACTS), 0, ["event_date"],
                       sort_by=["hour_start", "message_id"])
     for name in LOOKUPS:
-        merged = _read_lookup_with_order(spark, source, name)
+        merged = read_lookup(spark, source, name, keep_order=True)
         store.write_batch(merged, table_dir(target, name), 0, sort_by=LOOKUP_KEYS[name])
     store.write_batch(read_quarantine(spark, source), table_dir(target, QUARANTINE), 0)
-
-
-def _read_lookup_with_order(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A lookup table merged across batches, keeping its ordering columns."""
-    struct = LOOKUP_STORED[name]
-    df = store.read_batches(spark, table_dir(root, name), struct)
-    values = [f for f in struct.fieldNames()]
-    if name in (DOMAINS, DOMAIN_PAGES):
-        return df.select(*values).distinct()
-    if name == USER_PAGES:
-        keys, order = ["user_id", "page_id"], LT.TITLE_ORDER
-    elif name == PAGE_TITLES:
-        keys, order = ["page_id"], LT.TITLE_ORDER
-    else:
-        keys, order = ["hour", "user_id", "message_id"], ["received_at", "user_name"]
-    merged = latest_per_key(df, keys, order, [v for v in values if v not in keys])
-    return merged.select(*values)
