@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.operators.reports import REPORT_HOURS, REPORT_LAG_HOURS
@@ -108,3 +108,22 @@ def late_data_final_counts(events_with_arrival: DataFrame) -> DataFrame:
         F.count_if(arrived < _plus_hours(hs, FIRST_PUBLISH_HOURS)).alias("published_count"),
         F.count_if(arrived < _plus_hours(hs, LAST_CORRECTION_HOURS)).alias("final_count"),
         F.count(F.lit(1)).alias("all_count"))
+
+
+def domain_hour_deviations(events: DataFrame) -> DataFrame:
+    """Every domain's events in every hour with events, against the mean of the
+    domain's other hours at the same hour of day (hours without its events
+    count as zero)."""
+    counts = events.groupBy("domain", "hour_start").agg(F.count(F.lit(1)).alias("n"))
+    # At most 24 rows, each with one hour per day of history.
+    hours = (events.select("hour", "hour_start").distinct().groupBy("hour")
+             .agg(F.collect_list("hour_start").alias("hours")))
+    grid = (counts.select("domain").distinct().crossJoin(F.broadcast(hours))
+            .select("domain", "hour", F.size("hours").alias("days"), F.explode("hours").alias("hour_start")))
+    num = F.coalesce("n", F.lit(0).cast("bigint"))
+    total = F.sum("num_messages").over(Window.partitionBy("domain", "hour"))
+    others = F.when(F.col("days") > 1, (total - F.col("num_messages")) / (F.col("days") - 1))
+    return (grid.join(counts, ["domain", "hour_start"], "left").withColumn("num_messages", num)
+            .withColumn("expected", others)
+            .select("hour_start", "domain", "num_messages", "expected",
+                    F.when(F.col("expected") > 0, F.col("num_messages") / F.col("expected")).alias("ratio")))

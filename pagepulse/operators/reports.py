@@ -153,6 +153,11 @@ def sliding_top_users(events: DataFrame, k: int = TOP_K, hours: int = REPORT_HOU
         (F.col("hour_start") - F.make_dt_interval(F.lit(0), F.col("back"))).alias("window_start"))
     per_window = (fanned.groupBy("window_start", "user_id", "user_name")
                   .agg(F.sum("n").alias("num_pages_created")))
+    return rank_in_windows(per_window, k, hours)
+
+
+def rank_in_windows(per_window: DataFrame, k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
+    """The ``k`` most active (user_id, user_name) pairs of every window."""
     ranked = per_window.withColumn(
         "rank", F.row_number().over(Window.partitionBy("window_start").orderBy(*_rank_order())))
     return ranked.where(F.col("rank") <= k).select(

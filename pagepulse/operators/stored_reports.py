@@ -4,7 +4,7 @@ counts recomputed from the events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STORED_COLUMNS = ["run_id", "run_at", "time_start", "time_end", "window_start",
@@ -124,6 +124,26 @@ def reconcile_stored_domain_report(stored: DataFrame, history: DataFrame,
                        .cast("bigint").alias("diff"))
 
 
+def hourly_report_freshness(stored: DataFrame) -> DataFrame:
+    """Per hour of the stored domain and bot reports: the run that published it
+    first, how many runs did, and whether a later one changed its figures."""
+    runs = stored.where(F.col("report").isin("first_request", "second_request") & F.col("window_start").isNotNull())
+    # A run's figures are bounded by the number of domains.
+    figures = (parse_stored_domain_counts(runs).groupBy("run_id", "domain").agg(F.sum("num").alias("num"))
+               .groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("domain", "num"))).alias("figures")))
+    none = F.array().cast("array<struct<domain: string, num: bigint>>")
+    in_order = Window.partitionBy("report", "window_start").orderBy("run_at", "run_id")
+    compared = (runs.join(figures, "run_id", "left").withColumn("figures", F.coalesce("figures", none))
+                .select("report", "window_start", "run_id", "run_at",
+                        (F.col("figures") != F.first("figures").over(in_order)).alias("differs"),
+                        (F.col("figures") != F.lag("figures").over(in_order)).alias("changes")))
+    first = F.min(F.struct("run_at", "run_id"))
+    return compared.groupBy("report", "window_start").agg(
+        first["run_id"].alias("first_run_id"), first["run_at"].alias("first_run_at"),
+        F.count(F.lit(1)).alias("runs"), F.max("differs").alias("changed"),
+        F.max(F.when(F.col("changes"), F.col("run_at"))).alias("last_changed_at"))
+
+
 HOUR_KEYS = ["window_start", "window_end", "time_start", "time_end"]
 
 

@@ -8,6 +8,8 @@ the ordering columns so that later batches can be merged on read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,16 @@ def merge_page_titles(stored: DataFrame, batch: DataFrame) -> DataFrame:
         "page_id",
         *[F.when(F.col("_in_batch"), F.col("b_" + c)).otherwise(F.col("s_" + c)).alias(c)
           for c in cols])
+
+
+def merge_title_batch(kept: DataFrame, batch: DataFrame, date: dt.date) -> DataFrame:
+    """``kept`` titles with the batch of ``date`` applied.  Pages whose last
+    batch is that one already keep their number of batches."""
+    titles = merge_page_titles(kept, batch)
+    history = kept.select("page_id", "last_batch", "batches")
+    written = batch.select("page_id", F.lit(date).alias("date"))
+    again = F.col("last_batch").eqNullSafe(F.col("date"))
+    counted = F.coalesce("batches", F.lit(0)) + (F.col("date").isNotNull() & ~again).cast("int")
+    return (titles.join(history, "page_id", "left").join(written, "page_id", "left")
+            .select("page_id", "page_title", "event_ts", "message_id",
+                    F.coalesce("date", "last_batch").alias("last_batch"), counted.cast("long").alias("batches")))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.functions import time as TF
-from pagepulse.operators import cleaning, profiles, reports, sketches
+from pagepulse.operators import cleaning, profiles, reports, sessions, sketches
 from pagepulse.operators.cleaning import DEFAULT_EXCLUDED_PREFIXES
-from pagepulse.sources.tables import read_page_creations
+from pagepulse.sources.tables import read_feed_captures, read_page_creations
 
 DEFAULT_HOUR_START = "2026-03-09 05:00:00"
 
@@ -123,6 +123,21 @@ def bot_account_classifier(spark: SparkSession, root: str) -> DataFrame:
     return score(clean_events(spark, root))
 
 
+def domain_hour_deviations(spark: SparkSession, root: str) -> DataFrame:
+    """Every domain and hour against what is usual at that hour of day."""
+    return profiles.domain_hour_deviations(clean_events(spark, root))
+
+
+def user_creation_sessions(spark: SparkSession, root: str, gap=sessions.SESSION_GAP) -> DataFrame:
+    """Sessions of uninterrupted page creation of every user."""
+    return sessions.user_creation_sessions(clean_events(spark, root), gap)
+
+
+def feed_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of feed messages that no capture session received."""
+    return sessions.feed_gap_audit(read_feed_captures(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the input tables registered as views under
 # their names.  Hour buckets, dates and hours are computed from epoch
@@ -265,3 +280,29 @@ FROM clean GROUP BY hour_start, domain"""
 HEAVY_HITTER_USERS_SQL = CLEAN_EVENTS_CTE_SQL + """
 SELECT user_id, CAST(count(*) AS DOUBLE) AS est_events FROM clean GROUP BY user_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)"""
+
+DOMAIN_HOUR_DEVIATIONS_SQL = CLEAN_EVENTS_CTE_SQL + """,
+grid AS (SELECT h.hour_start, h.hour, d.domain,
+                (SELECT count(*) FROM clean c WHERE c.hour_start = h.hour_start AND c.domain = d.domain) AS n
+         FROM (SELECT DISTINCT hour_start, hour FROM clean) h, (SELECT DISTINCT domain FROM clean) d),
+means AS (SELECT hour_start, domain, n,
+                 (sum(n) OVER w - n) / nullif(count(*) OVER w - 1, 0)::DOUBLE AS expected
+          FROM grid WINDOW w AS (PARTITION BY domain, hour))
+SELECT hour_start, domain, n, expected, n / nullif(expected, 0) FROM means"""
+
+USER_CREATION_SESSIONS_SQL = CLEAN_EVENTS_CTE_SQL + """,
+steps AS (SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, message_id)
+                    > INTERVAL 30 MINUTE AS breaks FROM clean),
+numbered AS (SELECT *, count(*) FILTER (WHERE breaks) OVER (
+                           PARTITION BY user_id ORDER BY event_ts, message_id) AS s FROM steps)
+SELECT user_id, min(event_ts), max(event_ts), count(*), count(DISTINCT (domain, page_id)), count(DISTINCT domain)
+FROM numbered GROUP BY user_id, s"""
+
+FEED_GAP_AUDIT_SQL = """
+WITH received AS (
+  SELECT topic, partition_no, topic_offset AS o, min((received_at, session_id)) AS copy FROM feed_captures
+  WHERE topic IS NOT NULL AND partition_no IS NOT NULL AND topic_offset IS NOT NULL GROUP BY ALL),
+steps AS (SELECT *, lag(o) OVER w AS prev, lag(copy) OVER w AS prev_copy FROM received
+          WINDOW w AS (PARTITION BY topic, partition_no ORDER BY o))
+SELECT topic, partition_no, prev + 1, o - 1, o - prev - 1, prev_copy[1], copy[1], prev_copy[2] <> copy[2]
+FROM steps WHERE o - prev > 1"""

@@ -39,6 +39,11 @@ def reconcile_stored_domain_report(spark: SparkSession, root: str) -> DataFrame:
         read_stored_reports(spark, root), reports.domain_hourly_history(clean_events(spark, root)))
 
 
+def hourly_report_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """First publication and later changes of every stored report hour."""
+    return stored_reports.hourly_report_freshness(read_stored_reports(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -128,3 +133,16 @@ SELECT coalesce(s.window_start, h.window_start) AS window_start,
        coalesce(h.recomputed, 0) - coalesce(s.stored, 0) AS diff
 FROM stored s FULL OUTER JOIN hist h
   ON s.window_start = h.window_start AND s.domain = h.domain"""
+
+HOURLY_REPORT_FRESHNESS_SQL = f"""
+WITH {_parsed_counts_sql("stored_reports")},
+sums AS (SELECT run_id, domain, sum(num) AS num FROM parsed GROUP BY ALL),
+figures AS (SELECT run_id, string_agg(domain || '=' || num, '|' ORDER BY domain) AS f FROM sums GROUP BY run_id),
+runs AS (SELECT report, window_start, run_id, run_at, coalesce(f, '') AS f,
+                first_value(coalesce(f, '')) OVER w AS first_f, lag(coalesce(f, '')) OVER w AS last_f
+         FROM stored_reports LEFT JOIN figures USING (run_id)
+         WHERE report IN ('first_request', 'second_request') AND window_start IS NOT NULL
+         WINDOW w AS (PARTITION BY report, window_start ORDER BY run_at, run_id))
+SELECT report, window_start, arg_min(run_id, (run_at, run_id)) AS first_run_id, min(run_at) AS first_run_at,
+       count(*) AS runs, bool_or(f <> first_f) AS changed, max(run_at) FILTER (WHERE f <> last_f) AS last_changed_at
+FROM runs GROUP BY report, window_start"""

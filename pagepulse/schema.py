@@ -34,6 +34,15 @@ LOOKUP_REQUESTS = T.StructType([
     T.StructField("parameter", T.StringType()),
 ])
 
+# Feed messages that capture sessions received.
+FEED_CAPTURES = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition_no", T.LongType()),
+    T.StructField("topic_offset", T.LongType()),
+])
+
 # Stored page-title state.
 KNOWN_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -42,6 +51,14 @@ KNOWN_PAGES = T.StructType([
     T.StructField("message_id", T.StringType()),
 ])
 
+# Page titles with the date of the batch that wrote them and the number of
+# batches that held the page.
+KEPT_TITLES = T.StructType([
+    *KNOWN_PAGES.fields,
+    T.StructField("last_batch", T.DateType()),
+    T.StructField("batches", T.LongType()),
+])
+
 # Stored report rows in their text form.
 STORED_REPORTS = T.StructType([
     T.StructField("run_id", T.LongType()),

@@ -47,3 +47,7 @@ def read_known_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_stored_reports(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "stored_reports", S.STORED_REPORTS)
+
+
+def read_feed_captures(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, "feed_captures", S.FEED_CAPTURES)

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("page_creations", "feed_frames", "lookup_requests", "known_pages", "stored_reports")
+TABLES = ("page_creations", "feed_frames", "lookup_requests", "known_pages", "stored_reports",
+          "feed_captures")
 
 
 def _plain(value):
