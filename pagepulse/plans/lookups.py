@@ -87,8 +87,13 @@ def parse_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged lookup question against all events."""
+    return answer_requests(spark, root, read_lookup_requests(spark, root))
+
+
+def answer_requests(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Answer ``requests`` against all events of ``root``."""
     records = read_page_creations(spark, root)
-    parsed = lookups.parse_lookup_requests(read_lookup_requests(spark, root))
+    parsed = lookups.parse_lookup_requests(requests)
     by_hour = records.withColumn("hour", TF.utc_hour("event_ts"))
     return lookups.answer_lookup_requests(
         parsed, clean_events(spark, root),

@@ -10,7 +10,7 @@ import pytest
 from compare import assert_same_rows, rows_of
 from pagepulse import schema as S
 from pagepulse.operators import sessions
-from pagepulse.plans import asked_reports, events, stored, tables
+from pagepulse.plans import answer_pages, asked_reports, events, serving, stored, tables
 from pagepulse.sinks import store
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
     (tables.accumulate_page_titles, tables.ACCUMULATE_PAGE_TITLES_SQL),
     (asked_reports.answer_report_requests, asked_reports.ANSWER_REPORT_REQUESTS_SQL),
     (asked_reports.replay_feed_reports, asked_reports.REPLAY_FEED_REPORTS_SQL),
+    (answer_pages.render_answer_pages, answer_pages.RENDER_ANSWER_PAGES_SQL),
 ]
 
 
@@ -56,3 +57,16 @@ def test_a_partition_gets_few_files(spark):
     store.write_batch(rows, path, 0, ["day"], sort_by=["id"])
     assert len(glob.glob(f"{path}/day=*/batch_id=0/*.parquet")) <= 6
     assert len(rows_of(spark.read.parquet(path))) == 1000
+
+
+def test_a_refresh_leaves_other_dates_alone(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    tables.event_fact_table(spark, root)
+    facts = f"{tables.records_root(spark, root)}/event_fact_table"
+
+    def files(of_window: bool) -> set[str]:
+        return {f for f in glob.glob(f"{facts}/event_date=*/*/*.parquet") if ("=2026-03-09/" in f) == of_window}
+
+    others, own = files(False), files(True)
+    serving.refresh_reports_from_store(spark, root, "2026-03-09 12:30:00")
+    assert others and own and files(False) == others and not files(True) & own
