@@ -25,10 +25,14 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
                       re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
+# An equals sign separates a name from its value, or pads the value's end.
+CANDIDATE_START = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]+={0,6}")
 SENSITIVE = re.compile(r"password|passwd|pwd|secret|token|api.?key|private.?key|access.?key|credential|bearer|auth",
                        re.IGNORECASE)
-BEFORE, CONTEXT = 48, 512
+# Shortest candidate, the farthest it may start after the word, and the text
+# before it that the compressor sees.
+LEAST_LENGTH, BEFORE, CONTEXT = 16, 48, 512
 # Compressed bytes a string must add for each of its characters.  The compressor
 # leaves short unmatched parts as they are, so random strings add about one.
 NOVELTY = 0.8
@@ -78,10 +82,14 @@ def novel_spans(judge: NoveltyJudge, text: str, rules: list[tuple[int, int, int]
     """Incompressible strings just after a sensitive word and outside ``rules``."""
     found: dict[int, int] = {}
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), word.end() + BEFORE + 1):
-            # The search window may cut the string: take all of it.
-            start, end = m.start(), CANDIDATE.match(text, m.start()).end()
-            if start not in found and all(end <= s or e <= start for s, _, e in rules):
+        for m in CANDIDATE_START.finditer(text, word.end(), word.end() + BEFORE + 1):
+            start = m.start()
+            if start in found:
+                continue
+            # Only the start must be near the word.
+            end = CANDIDATE.match(text, start).end()
+            found[start] = 0
+            if end - start >= LEAST_LENGTH and all(end <= s or e <= start for s, _, e in rules):
                 mixed = len(SWITCH.findall(text, start, end)) >= LEAST_SWITCHES
                 found[start] = end if mixed and judge.added(text, start, end) >= NOVELTY else 0
     return [(start, 3, end) for start, end in found.items() if end]

@@ -152,6 +152,17 @@ def test_secrets(spark):
     assert texts[1][rows[1].found.spans[0].start:rows[1].found.spans[0].end] == noise
 
 
+def test_secrets_in_unquoted_assignments_and_far_from_the_word():
+    # Random strings made up for the test, not real credentials.
+    noise = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=32))
+    judge = secret_scan.NoveltyJudge(secret_scan.CODE.encode())
+    for before in ("aws_secret_access_key=", "private_key=", "pwd=", "auth=", "auth:", "a key, auth: " + "so " * 15):
+        for value in (noise, noise[:22] + "=="):
+            text = f"{before}{value} ok"
+            assert secret_scan.novel_spans(judge, text, []) == [(len(before), 3, len(before) + len(value))], text
+    assert secret_scan.novel_spans(judge, "auth " + "so " * 17 + noise, []) == []
+
+
 def test_languages_and_their_mixture(spark):
     sounds = {"aa": "lo mi ra su te".split(), "bb": "grk zwt pflu schn ox".split()}
 
