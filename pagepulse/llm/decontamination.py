@@ -5,12 +5,17 @@ so a passage with changed words still shares hashes with its original.  The
 masks below meet every run of ``WINDOW`` words in which at most two words were
 changed.  Hashes of both sides are joined, and each hit is verified: some run of
 ``WINDOW`` aligned words around it must agree in at least four words of five.
+
+Shorter benchmark items have seeds of their own length, which leave out every
+choice of words that the agreement allows to differ.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,6 +36,17 @@ def word_letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if (c := chr(k)).isalnum() else 0 for k in range(0x110000)], np.uint32)
 
 
+@functools.cache
+def unspaced() -> np.ndarray:
+    """Whether a code point belongs to a script that puts no spaces between
+    words: Thai to Lao, Burmese, Khmer, kana and Chinese characters."""
+    found = np.zeros(0x110000, bool)
+    for low, high in ((0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3100),
+                      (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x32400)):
+        found[low:high] = True
+    return found
+
+
 @functools.cache
 def factors(count: int) -> np.ndarray:
     """Fixed odd 64-bit factors."""
@@ -38,25 +54,54 @@ def factors(count: int) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word: runs of letters and digits, in lower case."""
-    letters = word_letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")]
-    edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    letters = letters[letters != 0].astype(np.uint64)
-    first = np.cumsum(lengths) - lengths
+    """A 64-bit hash for each word: runs of letters and digits, in lower case.
+    In scripts without spaces between words each character is a word."""
+    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
+    letters = word_letters()[codes]
+    inside, alone = letters != 0, unspaced()[codes]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | alone[1:] | alone[:-1]
+    first = np.flatnonzero(starts[inside])
+    letters = letters[inside].astype(np.uint64)
+    lengths = np.diff(first, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    total = np.add.reduceat(letters * factors(64)[place & 63], first) if len(starts) else letters
+    total = np.add.reduceat(letters * factors(64)[place & 63], first) if len(first) else letters
     total ^= total >> np.uint64(29)
     return total * np.uint64(0x9E3779B97F4A7C15)
 
 
-def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the seed at each position where it fits.  A text that
-    is shorter than the masks is one seed of all its words."""
+def changes(length: int) -> int:
+    """How many words of a passage may differ."""
+    return length - math.ceil(AGREEMENT * length)
+
+
+@functools.cache
+def omissions(length: int) -> list[list[int]]:
+    """Offsets to leave out of a short item's seeds: each choice of words that
+    may differ is part of one of them."""
+    parts = length if changes(length) < 2 else 5
+    return [[k for k in range(length) if k * parts // length in left_out]
+            for left_out in itertools.combinations(range(parts), changes(length))]
+
+
+def short_seeds(words: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """For each of the omissions, the seed at each run of ``length`` words."""
+    places = len(words) - length + 1
+    if places < 1:
+        return
+    terms = [words[k:k + places] * factors(64)[k] for k in range(length)]
+    total = np.sum(terms, axis=0, dtype=np.uint64)
+    for number, left_out in enumerate(omissions(length)):
+        seed = total + np.uint64(length << 8 | number)
+        for k in left_out:
+            seed -= terms[k]
+        yield seed ^ (seed >> np.uint64(31))
+
+
+def long_seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each mask, the seed at each position where it fits."""
     places = len(words) - SPAN + 1
     if places < 1:
-        if len(words):
-            yield np.array([(words * factors(64)[:len(words)]).sum(dtype=np.uint64)])
         return
     for number, mask in enumerate(MASKS, 1):
         total = np.full(places, number, np.uint64)
@@ -65,6 +110,25 @@ def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
         yield total ^ (total >> np.uint64(31))
 
 
+def item_seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """The seeds of a benchmark item, as in ``text_seeds``."""
+    for found in short_seeds(words, len(words)) if 0 < len(words) < WINDOW else long_seeds(words):
+        yield 0, found, False
+
+
+def text_seeds(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """The seeds of a text that items of ``WINDOW`` words or more and items of
+    the given smaller ``lengths`` may share: the position of the first, the
+    seeds, and whether sharing one is proof, so that a repeat adds nothing."""
+    for found in long_seeds(words):
+        yield 0, found, False
+    for length in lengths:
+        # Words beyond the text's ends count as changed.
+        edge = changes(length)
+        for found in short_seeds(np.pad(words, edge), length):
+            yield -edge, found, edge < 2
+
+
 def surroundings(words: np.ndarray, position: int) -> np.ndarray:
     """The short hashes of the ``WINDOW`` words before ``position`` and the
     ``WINDOW`` + ``SPAN`` from it on; 0 beyond the text's ends."""
@@ -80,9 +144,10 @@ def agree(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
     return bool((same[needed:] - same[:-needed]).max(initial=0) >= AGREEMENT * needed)
 
 
-def seeds(texts: DataFrame, key: str, wanted: bytes | None = None) -> DataFrame:
-    """Seed rows of every text.  ``wanted`` is a bit filter: seeds whose bit
-    is off are left out."""
+def seeds(texts: DataFrame, key: str, wanted: bytes | None = None, lengths: Sequence[int] = ()) -> DataFrame:
+    """Seed rows of every benchmark item or, with ``wanted``, of every text.
+    ``wanted`` is a bit filter: seeds whose bit is off are left out.
+    ``lengths`` are those of the items below ``WINDOW`` words."""
     shared = texts.sparkSession.sparkContext.broadcast(wanted) if wanted else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,10 +156,12 @@ def seeds(texts: DataFrame, key: str, wanted: bytes | None = None) -> DataFrame:
             rows = []
             for key_value, text in zip(batch["id"], batch["text"]):
                 words = word_hashes(text)
-                for found in seed_hashes(words):
+                for first, found, certain in item_seeds(words) if bits is None else text_seeds(words, lengths):
                     places = np.arange(len(found)) if bits is None else np.flatnonzero(
                         bits[(found & np.uint64((1 << FILTER_BITS) - 1)).view(np.int64)])
-                    rows += [(key_value, int(found[p].view(np.int64)), p, len(words), surroundings(words, p))
+                    if certain:
+                        places = places[np.unique(found[places], return_index=True)[1]]
+                    rows += [(key_value, int(found[p].view(np.int64)), first + p, len(words), surroundings(words, first + p))
                              for p in places]
                 if len(rows) >= 10_000:
                     yield pd.DataFrame(rows, columns=["id", "seed", "position", "total", "around"])
@@ -121,11 +188,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id",
     for each such pair, none for clean texts.
 
     Keys are integers and both sides have a string ``text``.  An item of fewer
-    than ``WINDOW`` words must agree over its whole length; items and texts
-    that are null or have no words match nothing.
+    than ``WINDOW`` words must agree over its whole length, in four words of five
+    too, so one of up to four words is found wherever its words occur in a row.
+    Items and texts that are null or have no words match nothing.
     """
     items = seeds(benchmark.where(F.col(item_key).isNotNull()), item_key)
-    hits = (seeds(docs, doc_key, seed_filter(items)).alias("d")
+    lengths = [row.total for row in items.where(F.col("total") < WINDOW).select("total").distinct().collect()]
+    hits = (seeds(docs, doc_key, seed_filter(items), lengths).alias("d")
             .join(items.alias("b"), "seed")
             .select(F.col("d.id").alias("doc"), F.col("b.id").alias("item"), F.col("b.total").alias("total"),
                     F.col("d.around").alias("left"), F.col("b.around").alias("right")))

@@ -2,6 +2,7 @@
 built here.  Names, numbers, addresses and secrets in them are made up."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -95,6 +96,26 @@ def test_masks_meet_every_window_with_two_changes():
                        for start in range(decontamination.WINDOW - decontamination.SPAN + 1))
 
 
+def test_short_benchmark_items_are_found_inside_long_texts(spark):
+    items = {n: " ".join(f"{w}{n}" for w in WORDS[:n]) for n in range(1, 13)} | {20: "法国的首都是哪里"}
+    texts = {n: f"{prose(n, 90)} {item} {prose(-n, 90)}" for n, item in items.items()} | {20: "请问法国的首都是哪里呢", 21: prose(21, 200)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.contaminated(table, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(n, n) for n in items]
+
+
+def test_short_items_share_a_seed_with_every_allowed_change():
+    for length in range(1, decontamination.WINDOW):
+        item = decontamination.word_hashes(" ".join(WORDS[:length]))
+        seeds = {int(s) for _, found, _ in decontamination.item_seeds(item) for s in found}
+        allowed = max(n for n in range(length) if length - n >= decontamination.AGREEMENT * length)
+        for changed in itertools.combinations(range(length), allowed):
+            words = ["other" if k in changed else w for k, w in enumerate(WORDS[:length])]
+            text = decontamination.word_hashes(f"{prose(1, 20)} {' '.join(words)} {prose(2, 20)}")
+            assert seeds & {int(s) for _, found, _ in decontamination.text_seeds(text, [length]) for s in found}
+
+
 def test_sources_are_mixed_to_their_targets(spark):
     texts = [prose(k, 5 + k % 40) for k in range(900)] + ODD
     names = [("a", "b", "c", None)[min(3, k * k % 7)] for k in range(len(texts))]
