@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm import decontamination, mixing, personal_data, simhash
 from pagepulse.llm.queries import TOXIC_FROM, fit_personal_data_tagger, fit_toxicity_model
-from pagepulse.llm.shared import read_table, stored
+from pagepulse.llm.shared import read_table, stored, with_row_key
+
+# Names one row, as document ids may be null or repeated.
+ROW = "_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,14 +26,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id.
+
+    Rows with a null id count like all others and come last in their group;
+    of rows that repeat an id and a text, one stays.
+    """
+    keyed = with_row_key(docs, ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = (simhash.near_duplicates(keyed, ROW).join(keyed.select(ROW, "doc_id"), ROW)
+             .groupBy("component").agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    return keyed.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
-    return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that repeat no benchmark passage, with or without an id."""
+    keyed = with_row_key(docs, ROW)
+    return decontamination.without_contaminated(keyed, read_table(spark, sf_dir, "benchmark"), ROW).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a long column ``name`` that differs in every row.  It is
+    stored, because a second run over the input could number rows otherwise."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows of ``df``, or all if there are fewer, picked by a
     hash of ``key``: the same rows on every run."""

@@ -224,6 +224,17 @@ def test_neighbours_equal_brute_force_when_every_leaf_is_opened(spark):
     assert neighbours.nearest(table.limit(0), "true").count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    one, two, three, leak = (prose(k, 60) for k in range(51, 55))
+    rows = [(None, one), (None, two), (4, two), (3, two), (7, three), (7, three), (7, three), (None, leak)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {(None, one), (3, two), (7, three), (None, leak)} and kept.count() == 4
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path)).count() == 3
+
+
 def test_pipeline_keeps_the_columns(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     texts = [prose(k, 40) for k in range(60)] + ODD
