@@ -8,16 +8,18 @@ digit or an at sign; no span of these kinds is without one.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.char_tagger import CharTagger
-from pagepulse.llm.shared import SPANS, span_frame
+from pagepulse.llm.shared import SPANS, span_frame, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -31,6 +33,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 ANCHOR = re.compile(r"[0-9@]+")
 
 WINDOW, STRIDE, MARGIN = 64, 32, 20
+# Most stretches of each kind that the tagger learns from.
+PIECES_EACH = 200
 # Character classes: padding, digit, capital, small letter, other letter, white
 # space, other; then every ASCII sign on its own.
 SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -245,17 +249,43 @@ def surroundings(text: str) -> list[str]:
     return [text[max(0, low - WINDOW):high + WINDOW] for low, high in stretches(text)]
 
 
-def fit_tagger(docs: DataFrame, pieces: int = 1500, seed: int = 3) -> CharTagger | None:
-    """Train on the rules' findings in at most ``pieces`` stretches of
-    ``docs``, picked by hash.  The caller bounds ``docs``.  Null if the rules
-    find nothing there: rules then work alone."""
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(surroundings)
-
-    rows = (docs.where("text is not null").select(F.explode(cut("text")).alias("piece")).distinct()
-            .orderBy(F.xxhash64("piece"), "piece").limit(pieces).collect())
-    windows, tags = training_windows([row.piece for row in rows], seed)
+def training_pieces(docs: DataFrame, most: int = PIECES_EACH) -> list[str]:
+    """Distinct stretches of ``docs`` to learn from, picked by hash: for each
+    kind up to ``most`` in which the rules find it, and up to ``most`` times the
+    number of kinds in which they find nothing."""
+    limits = [most] * len(KINDS) + [most * len(KINDS)]
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The pieces of lowest hash among all are so in their own part as well.
+        lowest: list[dict[str, int]] = [{} for _ in limits]
+
+        def shorten(kind: int) -> None:
+            lowest[kind] = dict(sorted(lowest[kind].items(), key=lambda p: (p[1], p[0]))[:limits[kind]])
+
+        for batch in batches:
+            for text in batch["text"]:
+                for piece in surroundings(text):
+                    place = xxhash.xxh64_intdigest(piece.encode("utf-8", "replace")) >> 1
+                    for kind in {k for _, k, _ in rule_spans(piece)} or {len(KINDS)}:
+                        lowest[kind][piece] = place
+                        if len(lowest[kind]) >= 4 * limits[kind]:
+                            shorten(kind)
+        for kind in range(len(limits)):
+            shorten(kind)
+            yield pd.DataFrame([(kind, h, piece) for piece, h in lowest[kind].items()], columns=["kind", "place", "piece"])
+
+    found = stored(docs.where("text is not null").select("text").mapInPandas(pick, "kind int, place long, piece string"))
+    picked = [found.where(F.col("kind") == kind).distinct().orderBy("place", "piece").limit(limit)
+              for kind, limit in enumerate(limits)]
+    rows = functools.reduce(DataFrame.unionByName, picked).select("place", "piece").collect()
+    return [piece for _, piece in sorted({(row.place, row.piece) for row in rows})]
+
+
+def fit_tagger(docs: DataFrame, most: int = PIECES_EACH, seed: int = 3) -> CharTagger | None:
+    """Train on the rules' findings in a bounded choice of stretches from all
+    of ``docs``, see ``training_pieces``.  Null if the rules find nothing in
+    any text: rules then work alone."""
+    windows, tags = training_windows(training_pieces(docs, most), seed)
     return CharTagger(CLASSES, len(KINDS)).fit(windows, tags) if tags.any() else None
 
 

@@ -21,7 +21,7 @@ TOXICITY_EXAMPLES = 8000
 TOXIC_FROM = 0.3
 LANGUAGE_EXAMPLES = 20_000
 CONTEXT_TOKENS = 2048
-# Texts from which the personal-data tagger and the secret search learn.
+# Texts from which the secret search learns.
 CONTEXT_EXAMPLES = 10_000
 
 
@@ -108,7 +108,7 @@ def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def fit_personal_data_tagger(docs: DataFrame) -> personal_data.CharTagger | None:
-    return personal_data.fit_tagger(sampled(docs, "doc_id", CONTEXT_EXAMPLES))
+    return personal_data.fit_tagger(docs)
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

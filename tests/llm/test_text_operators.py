@@ -163,6 +163,16 @@ def test_the_tagger_adds_other_layouts_and_redaction_keeps_the_rest(spark):
     assert personal_data.fit_tagger(table.limit(0)) is None
 
 
+def test_the_tagger_learns_from_rare_personal_data(spark):
+    texts = [f"{prose(k, 12)} {k * 7919} {prose(-k, 12)}" for k in range(12_000)]
+    texts[700] += " write to ann@example.org"
+    texts[9000] += " call +1 555 321 7654"
+    pieces = personal_data.training_pieces(docs(spark, texts))
+    kinds = [{k for _, k, _ in personal_data.rule_spans(piece)} for piece in pieces]
+    assert {0} in kinds and {3} in kinds and len(pieces) == 2 + len(personal_data.KINDS) * personal_data.PIECES_EACH
+    assert personal_data.fit_tagger(docs(spark, texts)) is not None
+
+
 def test_secrets(spark):
     noise = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=32))
     texts = [f'Token="abcdef12" AKIA{"A1" * 8} {"0a" * 12}', f"the auth key is {noise} ok", f"plain {noise}",
