@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import (decontamination, languages, mixing, neighbours, personal_data,
-                            repeated_passages as repeats, secret_scan, simhash, token_counts,
-                            toxicity)
+from pagepulse.llm import (clusters, decontamination, inner_products, languages, mixing, neighbours,
+                            personal_data, phrases, repeated_passages as repeats, secret_scan, simhash,
+                            token_counts, toxicity)
 from pagepulse.llm.shared import fold, read_table, sampled, span_text
 
 # Most labelled texts a classifier is fitted on; more rows hardly change it.
@@ -139,3 +139,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                 F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 2000 phrases of two or three words in each language whose words
+    belong together: lang, rank, phrase, a, l, r, n, score."""
+    return phrases.collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def highest_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty other embeddings of highest inner product with every 20th
+    one: query_id, rank, vec_id, score."""
+    return inner_products.highest_products(read_table(spark, root, "embeddings"), "vec_id % 20 = 0")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in one of sixteen clusters: vec_id, cluster, distance,
+    cluster_inertia, inertia, centroid_sha256."""
+    return clusters.centroid_clusters(read_table(spark, root, "embeddings"))
