@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm import decontamination, mixing, personal_data, simhash
 from pagepulse.llm.queries import TOXIC_FROM, fit_personal_data_tagger, fit_toxicity_model
-from pagepulse.llm.shared import read_table, stored, with_row_key
+from pagepulse.llm.shared import read_table, remove_table, stored, temporary_tables, unused_name, with_row_key
 
-# Names one row, as document ids may be null or repeated.
-ROW = "_row"
+
+def without_rows(keyed: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``keyed`` without the rows whose keys ``dropped`` holds.  These are stored
+    first: their size is then known, and if it is small, no text is shuffled."""
+    return keyed.join(stored(dropped.select(key)), key, "left_anti").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
-    scored = fit_toxicity_model(spark, sf_dir).score(docs, "toxicity_score")
-    return scored.where(F.col("toxicity_score") < TOXIC_FROM).drop("toxicity_score")
+    score = unused_name(docs, "toxicity")
+    return fit_toxicity_model(spark, sf_dir).score(docs, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +34,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with a null id count like all others and come last in their group;
     of rows that repeat an id and a text, one stays.
     """
-    keyed = with_row_key(docs, ROW)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = (simhash.near_duplicates(keyed, ROW).join(keyed.select(ROW, "doc_id"), ROW)
-             .groupBy("component").agg(F.min(order).alias("first")).select(f"first.{ROW}"))
-    return keyed.join(first, ROW, "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    keyed = with_row_key(docs, row)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    grouped = stored(simhash.near_duplicates(keyed, row).select(row, "component").join(keyed.select(row, "doc_id"), row))
+    first = grouped.groupBy("component").agg(F.min(order).alias("first")).select(f"first.{row}")
+    return without_rows(keyed, grouped.join(first, row, "left_anti"), row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage, with or without an id."""
-    keyed = with_row_key(docs, ROW)
-    return decontamination.without_contaminated(keyed, read_table(spark, sf_dir, "benchmark"), ROW).select(docs.columns)
+    row = unused_name(docs, "row")
+    keyed = with_row_key(docs, row)
+    found = decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), row)
+    return without_rows(keyed, found.select(row).distinct(), row)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +72,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``.  Each stage's result is
-    written as Parquet and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    written as Parquet and read back by the next; what no later stage reads is
+    removed."""
+    docs, written = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables(spark) as tables:
+            docs = stored(stage(spark, docs, sf_dir))
+            before, written = written, tables.pop()
+        if before:
+            remove_table(spark, before)
     return docs

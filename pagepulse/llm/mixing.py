@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.llm.shared import stored
+from pagepulse.llm.shared import stored, unused_name
 
 HASH_BITS = 48
 # Bits by which each look at the boundary narrows it: at most 65,536 sums a source.
@@ -74,9 +74,10 @@ def _thresholds(measured: DataFrame, budgets: list[tuple[str | None, float]]) ->
 
 
 def mix(docs: DataFrame, key: str = "doc_id", weights: tuple[float, ...] = (1.0, 2.0, 3.0),
-        most: int = MOST_REPEATS) -> DataFrame:
-    """``docs`` with a struct ``mix``: size (words), source_size, target (words
+        most: int = MOST_REPEATS, column: str = "mix") -> DataFrame:
+    """``docs`` with a struct ``column``: size (words), source_size, target (words
     wanted from the source) and repeats (how often the mix takes the document).
+    A column of that name is replaced.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share
     as many words as there are; none gives more than ``most`` times its size.
@@ -96,16 +97,16 @@ def mix(docs: DataFrame, key: str = "doc_id", weights: tuple[float, ...] = (1.0,
     plan = docs.sparkSession.createDataFrame(
         [(s, sizes[s], float(t), w, limit) for s, t, w, limit in zip(sources, targets, whole, limits)],
         "name string, source_size long, target double, whole int, threshold long")
-    packed = docs.select(F.struct("*").alias("row"), "source", words_in(F.col("text")).alias("size"),
+    packed = docs.select(F.struct(*[c for c in docs.columns if c.lower() != column.lower()]).alias("row"), "source", words_in(F.col("text")).alias("size"),
                          key_hash(key).alias("hash"))
     repeats = F.least(F.lit(most), F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int"))
     return (packed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-            .select("row.*", F.struct("size", "source_size", "target", repeats.alias("repeats")).alias("mix")))
+            .select("row.*", F.struct("size", "source_size", "target", repeats.alias("repeats")).alias(column)))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself: every taken document with all its columns, as many
     times as it is taken."""
-    taken = mix(docs, key)
-    return (taken.where("mix.repeats > 0")
-            .withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.repeats")))).select(docs.columns))
+    plan = unused_name(docs, "mix")
+    return (mix(docs, key, column=plan).where(F.col(plan).repeats > 0)
+            .withColumn(plan, F.explode(F.sequence(F.lit(1), F.col(plan).repeats))).select(docs.columns))

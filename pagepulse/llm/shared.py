@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+# Folders written inside each open ``temporary_tables`` block, innermost last.
+_written: list[list[str]] = []
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
@@ -33,21 +39,67 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{warehouse_root(spark)}/text-operators/{uuid.uuid4().hex}"
+    for paths in _written[-1:]:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stored`` wrote in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes, at the end of the block, the tables ``stored`` wrote inside it.
+    Yields their folders; one taken off the list stays."""
+    _written.append(paths := [])
+    try:
+        yield paths
+    finally:
+        _written.pop()
+        for path in paths:
+            remove_table(spark, path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with a long column ``name`` that differs in every row.  It is
-    stored, because a second run over the input could number rows otherwise."""
-    return stored(df.withColumn(name, F.monotonically_increasing_id()))
+    """``df`` with a long column ``name`` that differs in every row and is the
+    same whenever the row is read.
+
+    Rows of Parquet files are known by their file and their place in it.  Other
+    rows are numbered and stored, as a second run could number them otherwise.
+    """
+    try:
+        source = df.metadataColumn("_metadata")
+        placed = df.withColumns({"_file": source["file_path"], name: source["row_index"]})
+        files = [row[0] for row in df.select(source["file_path"]).distinct().collect()]
+    except AnalysisException:
+        return stored(df.withColumn(name, F.monotonically_increasing_id()))
+    # One row for each file.
+    numbers = df.sparkSession.createDataFrame(list(enumerate(sorted(files))), "_number long, _file string")
+    return (placed.join(F.broadcast(numbers), "_file")
+            .select(*df.columns, F.shiftleft("_number", 40).bitwiseOR(F.col(name)).alias(name)))
 
 
 def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows of ``df``, or all if there are fewer, picked by a
     hash of ``key``: the same rows on every run."""
-    share = min(1.0, most / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df.where(F.shiftrightunsigned(F.xxhash64(key), 1) <= hash_limit(df.count(), most))
+
+
+def hash_limit(count: int, most: int) -> int:
+    """The 63-bit hash below which about ``most`` of ``count`` rows lie."""
+    return min((1 << 63) - 1, (most << 63) // max(count, 1))
 
 
 def span_frame(found: Iterable[tuple[list, list]], kinds: Sequence[str]) -> pd.DataFrame:

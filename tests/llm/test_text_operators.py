@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pagepulse.llm import (components, decontamination, languages, mixing, neighbours, personal_data,
-                           repeated_passages, secret_scan, simhash, token_counts, toxicity)
+                           repeated_passages, secret_scan, shared, simhash, token_counts, toxicity)
 
 WORDS = "lake stone river cloud paper winter garden silver copper window letter market engine violin".split()
 ODD = [None, "", " ", "\n\t", "x", "ÄÖ ß \u2028 \U0001f600", "a" * 3000, "the the the the the"]
@@ -245,13 +245,32 @@ def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     assert corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path)).count() == 3
 
 
+def test_row_keys_of_files_and_of_other_rows(spark, tmp_path):
+    table = docs(spark, [prose(k, 5) for k in range(50)] + ODD)
+    table.repartition(7).write.parquet(f"{tmp_path}/texts")
+    for source in (table, spark.read.parquet(f"{tmp_path}/texts"), spark.read.parquet(f"{tmp_path}/texts").where("doc_id % 3 = 0")):
+        keyed = shared.with_row_key(source, "row")
+        first = {(r.row, r.doc_id) for r in keyed.collect()}
+        assert len({row for row, _ in first}) == len(first) == source.count()
+        assert first == {(r.row, r.doc_id) for r in keyed.where("row >= 0").select("row", "doc_id").collect()}
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    for count in (1, 10 ** 4, 10 ** 9, 10 ** 12, 10 ** 15):
+        assert abs(shared.hash_limit(count, 10_000) / 2 ** 63 * count - min(count, 10_000)) < 1
+    table = spark.range(20_000)
+    assert shared.sampled(table, "id", 30_000).count() == 20_000 and 1700 < shared.sampled(table, "id", 2000).count() < 2300
+
+
 def test_pipeline_keeps_the_columns(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     texts = [prose(k, 40) for k in range(60)] + ODD
-    table = docs(spark, texts, lang=["en"] * len(texts), source=["s", None] * (len(texts) // 2)).selectExpr("*", "length(text) as n_chars")
+    table = docs(spark, texts, lang=["en"] * len(texts), source=["s", None] * (len(texts) // 2)).selectExpr(
+        "*", "length(text) as n_chars", "1 as mix", "2 as row", "3 as found", "4 as toxicity", "5 as `_row`", "6 as component")
     table.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == table.columns
+    assert {tuple(r) for r in result.select("mix", "row", "found", "toxicity", "_row", "component").collect()} == {(1, 2, 3, 4, 5, 6)}
     assert result.where("doc_id = 5").count() == 0 and result.where("doc_id < 60").select("doc_id").distinct().count() > 30
