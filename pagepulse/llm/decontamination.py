@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.llm.shared import stored
+
 WINDOW = 13
 AGREEMENT = 0.8
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
@@ -33,7 +35,7 @@ SEEDS = "id long, seed long, position int, total int, around array<int>"
 @functools.cache
 def word_letters() -> np.ndarray:
     """For each code point its lower-case form, or 0 outside words."""
-    return np.array([ord(c.lower()[0]) if (c := chr(k)).isalnum() else 0 for k in range(0x110000)], np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(k)).isalnum() else 0 for k in range(0x110000)), np.uint32, 0x110000)
 
 
 @functools.cache
@@ -192,19 +194,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id",
     too, so one of up to four words is found wherever its words occur in a row.
     Items and texts that are null or have no words match nothing.
     """
-    items = seeds(benchmark.where(F.col(item_key).isNotNull()), item_key)
+    # Items that share a passage also share its seeds: each passage is verified once.
+    passage = ["seed", "around", "total"]
+    items = stored(seeds(benchmark.where(F.col(item_key).isNotNull()), item_key)
+                   .select("id", *passage, F.xxhash64(*passage).alias("passage")))
+    passages = items.dropDuplicates(["passage"]).select("passage", "seed", "total", F.col("around").alias("right"))
     lengths = [row.total for row in items.where(F.col("total") < WINDOW).select("total").distinct().collect()]
-    hits = (seeds(docs, doc_key, seed_filter(items), lengths).alias("d")
-            .join(items.alias("b"), "seed")
-            .select(F.col("d.id").alias("doc"), F.col("b.id").alias("item"), F.col("b.total").alias("total"),
-                    F.col("d.around").alias("left"), F.col("b.around").alias("right")))
+    # Stored, so that the verification runs in the Python workers that made the seeds.
+    hits = stored(seeds(docs, doc_key, seed_filter(items), lengths)
+                  .select(F.col("id").alias("doc"), "seed", F.col("around").alias("left")).join(passages, "seed"))
 
     @F.pandas_udf("boolean")
     def verified(left: pd.Series, right: pd.Series, total: pd.Series) -> pd.Series:
         return pd.Series([agree(a, b, min(WINDOW, n)) for a, b, n in zip(left, right, total)], dtype=bool)
 
-    return (hits.where(verified("left", "right", "total"))
-            .select(F.col("doc").alias(doc_key), F.col("item").alias(item_key)).distinct())
+    return (hits.where(verified("left", "right", "total")).select("doc", "passage").distinct()
+            .join(items.select("passage", "id"), "passage")
+            .select(F.col("doc").alias(doc_key), F.col("id").alias(item_key)).distinct())
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", item_key: str = "item_id") -> DataFrame:

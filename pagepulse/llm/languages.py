@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+# Word characters include signs such as fractions, which aren't letters.
+WORD = re.compile(r"[^\W\d_]")
 RESULT = "lang string, score double, langs array<string>, shares array<double>"
 
 
 @functools.cache
 def letters() -> np.ndarray:
     """For each code point its lower-case letter, or a space if it is none."""
-    return np.array([ord(c.lower()[0]) if (c := chr(k)).isalpha() else 32 for k in range(0x110000)], np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(k)).isalpha() else 32 for k in range(0x110000)), np.uint32, 0x110000)
+
+
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in WORD.finditer(text))
 
 
 def buckets_of(text: str) -> np.ndarray:
@@ -110,7 +115,7 @@ class LanguageModel:
             log_table = np.log(table)
 
             def one(text: str | None):
-                if not text or not languages or not LETTER.search(text):
+                if not text or not languages or not has_letter(text):
                     return "und", 0.0, [], []
                 members, shares = explain(log_table, table, text, penalty)
                 order = sorted(range(len(members)), key=lambda k: (-shares[k], members[k]))
@@ -133,7 +138,7 @@ def fit_languages(examples: DataFrame, smoothing: float = 0.5) -> LanguageModel:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                if LETTER.search(text):
+                if has_letter(text):
                     present, counts = counts_of(text)
                     totals.setdefault(lang, np.zeros(BUCKETS))[present] += counts
         for lang, counts in totals.items():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.char_tagger import CharTagger
-from pagepulse.llm.shared import SPANS, span_frame, stored
+from pagepulse.llm.shared import SPANS, outside, span_frame, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,8 +33,13 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 ANCHOR = re.compile(r"[0-9@]+")
 
 WINDOW, STRIDE, MARGIN = 64, 32, 20
+# A long run of digits is read in sections, each with some text around it, and
+# windows are scored in groups, so memory doesn't grow with a text.
+SECTION, OVERLAP, GROUP = 16_384, 256, 2048
 # Most stretches of each kind that the tagger learns from.
 PIECES_EACH = 200
+# Characters of a piece to learn from, without what is around it.
+PIECE = 1024
 # Character classes: padding, digit, capital, small letter, other letter, white
 # space, other; then every ASCII sign on its own.
 SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -121,6 +126,15 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def sections(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """The stretches of a text in parts of at most ``SECTION`` characters: where
+    each starts and ends, and the part to read with it."""
+    for low, high in stretches(text):
+        for start in range(low, high, SECTION):
+            end = min(high, start + SECTION)
+            yield start, end, max(low, start - OVERLAP), min(high, end + OVERLAP)
+
+
 def _windows(classes: np.ndarray) -> np.ndarray:
     """Overlapping windows over one stretch, the last one padded."""
     count = max(1, -(-(len(classes) - WINDOW) // STRIDE) + 1)
@@ -135,15 +149,16 @@ _TRUST = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(n
 
 def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """Spans the tagger finds in each text.  Scores of overlapping windows are
-    averaged, and each stretch is then decoded as a whole."""
+    averaged, and each section is then decoded as a whole.  A span belongs to
+    the section it starts in."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    queue: list[tuple[int, int, int, np.ndarray]] = []
+    queue: list[tuple[int, tuple[int, int, int, int], np.ndarray]] = []
     waiting = 0
 
     def flush() -> None:
         scores = tagger.scores(np.concatenate([w for *_, w in queue]))
         first = 0
-        for number, low, length, windows in queue:
+        for number, (start, end, low, high), windows in queue:
             part = scores[first:first + len(windows)]
             first += len(windows)
             total = np.zeros((len(windows) * STRIDE + WINDOW, part.shape[2]), np.float32)
@@ -151,16 +166,16 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[int, i
             for k, window in enumerate(part):
                 total[k * STRIDE:k * STRIDE + WINDOW] += window * _TRUST
                 trust[k * STRIDE:k * STRIDE + WINDOW] += _TRUST
-            mean = total[:length] / trust[:length]
+            mean = total[:high - low] / trust[:high - low]
             if mean.argmax(1).any():
-                found[number] += [(low + s, kind, low + e) for s, kind, e in spans_of(tagger.decode(mean))]
+                found[number] += [(low + s, kind, low + e) for s, kind, e in spans_of(tagger.decode(mean)) if start <= low + s < end]
 
     for number, text in enumerate(texts):
-        for low, high in stretches(text):
-            windows = _windows(character_classes(text[low:high]))
-            queue.append((number, low, high - low, windows))
+        for section in sections(text):
+            windows = _windows(character_classes(text[section[2]:section[3]]))
+            queue.append((number, section, windows))
             waiting += len(windows)
-            if waiting >= 2048:
+            if waiting >= GROUP:
                 flush()
                 queue, waiting = [], 0
     if queue:
@@ -195,8 +210,8 @@ def all_spans(tagger: CharTagger | None, texts: list[str]) -> list[tuple[list, l
     out = []
     for text, tagged in zip(texts, tagged_spans(tagger, texts) if tagger else [[]] * len(texts)):
         rules = rule_spans(text)
-        more = [(s, k, e) for s, k, e in tagged if plausible(k, text[s:e])
-                and all(e <= start or end <= s for start, _, end in rules)]
+        free = outside(rules)
+        more = [(s, k, e) for s, k, e in tagged if free(s, e) and plausible(k, text[s:e])]
         out.append((rules, more))
     return out
 
@@ -245,8 +260,10 @@ def training_windows(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.nd
 
 
 def surroundings(text: str) -> list[str]:
-    """The stretches that may hold personal data, with some more around them."""
-    return [text[max(0, low - WINDOW):high + WINDOW] for low, high in stretches(text)]
+    """The stretches that may hold personal data, with some more around them.
+    Long ones are cut into pieces of bounded length."""
+    return [text[max(0, start - WINDOW):min(high, start + PIECE) + WINDOW]
+            for low, high in stretches(text) for start in range(low, high, PIECE)]
 
 
 def training_pieces(docs: DataFrame, most: int = PIECES_EACH) -> list[str]:

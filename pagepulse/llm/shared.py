@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import contextlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -109,6 +110,24 @@ def span_frame(found: Iterable[tuple[list, list]], kinds: Sequence[str]) -> pd.D
                          for parts in found], columns=["rules", "spans"])
 
 
+def outside(spans: Iterable[tuple[int, int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a part of a text touches none of ``spans`` (start, kind,
+    end), which are sorted by start."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, _, end in spans:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def check(start: int, end: int) -> bool:
+        after = bisect.bisect_right(ends, start)
+        return after == len(ends) or end <= starts[after]
+    return check
+
+
 def span_text(spans: str) -> Column:
     """An array of spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -173,6 +173,44 @@ def test_the_tagger_learns_from_rare_personal_data(spark):
     assert personal_data.fit_tagger(docs(spark, texts)) is not None
 
 
+def test_a_long_text_of_numbers_needs_little_memory():
+    class Tagger:
+        """Stands for a trained tagger, and finds nothing."""
+        largest = 0
+
+        def scores(self, windows):
+            self.largest = max(self.largest, len(windows))
+            return np.zeros((*windows.shape, 9), np.float32)
+
+    pick = random.Random(1)
+    text = "".join(pick.choices("0123456789 ", k=2_000_000))
+    tagger = Tagger()
+    assert personal_data.tagged_spans(tagger, [text]) == [[]]
+    assert tagger.largest < personal_data.GROUP + personal_data.SECTION // personal_data.STRIDE + 20
+    assert max(map(len, personal_data.surroundings(text))) <= personal_data.PIECE + 2 * personal_data.WINDOW
+
+
+def test_sections_of_a_text_don_t_change_its_spans(spark, monkeypatch):
+    # Numbers made up for the test.
+    pick = random.Random(2)
+    texts = [" ".join(f"call {pick.randint(200, 999)}-{pick.randint(200, 999)}-{pick.randint(1000, 9999)} at {pick.randint(1, 12)}"
+                      for _ in range(60)) for _ in range(4)]
+    examples = [f"call +1 (555) {pick.randint(200, 999)}-{pick.randint(1000, 9999)} at {pick.randint(1, 12)}" for _ in range(200)]
+    tagger = personal_data.fit_tagger(docs(spark, examples))
+    whole = personal_data.tagged_spans(tagger, texts)
+    monkeypatch.setattr(personal_data, "SECTION", 300)
+    assert sum(map(len, whole)) > 100 and personal_data.tagged_spans(tagger, texts) == whole
+
+
+def test_parts_outside_of_spans():
+    pick = random.Random(3)
+    for _ in range(200):
+        spans = sorted((s, 0, s + pick.randint(1, 9)) for s in pick.choices(range(60), k=pick.randint(0, 6)))
+        free = shared.outside(spans)
+        for start, end in itertools.combinations(range(0, 70, 3), 2):
+            assert free(start, end) == all(e <= start or end <= s for s, _, e in spans)
+
+
 def test_secrets(spark):
     noise = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=32))
     texts = [f'Token="abcdef12" AKIA{"A1" * 8} {"0a" * 12}', f"the auth key is {noise} ok", f"plain {noise}",
@@ -203,9 +241,9 @@ def test_languages_and_their_mixture(spark):
 
     langs = ["aa", "bb"] * 40
     model = languages.fit_languages(docs(spark, [text(lang, k) for k, lang in enumerate(langs)], lang=langs))
-    table = docs(spark, [text("aa", 91), text("bb", 92), text("aa", 93) + " " + text("bb", 94, 25), "12 !?", *ODD[:4]])
+    table = docs(spark, [text("aa", 91), text("bb", 92), text("aa", 93) + " " + text("bb", 94, 25), "12 !?", "½ ² ③", *ODD[:4]])
     found = [r.language for r in model.identify(table).orderBy("doc_id").collect()]
-    assert [f.lang for f in found] == ["aa", "bb", "aa"] + ["und"] * 5
+    assert [f.lang for f in found] == ["aa", "bb", "aa"] + ["und"] * 6
     assert [f.langs for f in found[:3]] == [["aa"], ["bb"], ["aa", "bb"]] and 0.5 < found[2].score < 0.9
 
 
