@@ -8,6 +8,9 @@ marks, and the sources are mixed to their target weights.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,20 @@ from pagepulse.llm import decontamination, mixing, personal_data, simhash
 from pagepulse.llm.queries import TOXIC_FROM, fit_personal_data_tagger, fit_toxicity_model
 from pagepulse.llm.shared import read_table, remove_table, stored, temporary_tables, unused_name, with_row_key
 
+# Rows sent to a Python worker at once.  Texts are long, and each of an
+# executor's workers holds such a batch several times over.
+BATCH_ROWS = 2000
+
+
+def with_small_batches(stage: Callable) -> Callable:
+    """``stage``, with ``BATCH_ROWS`` set for the session.  The setting stays, as
+    a stage's result is computed when it is written."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, sf_dir)
+    return run_stage
+
 
 def without_rows(keyed: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``keyed`` without the rows whose keys ``dropped`` holds.  These are stored
@@ -22,12 +39,14 @@ def without_rows(keyed: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     return keyed.join(stored(dropped.select(key)), key, "left_anti").drop(key)
 
 
+@with_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
     score = unused_name(docs, "toxicity")
     return fit_toxicity_model(spark, sf_dir).score(docs, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
+@with_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group: the one with the smallest id.
 
@@ -42,6 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without_rows(keyed, grouped.join(first, row, "left_anti"), row)
 
 
+@with_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage, with or without an id."""
     row = unused_name(docs, "row")
@@ -50,6 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without_rows(keyed, found.select(row).distinct(), row)
 
 
+@with_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced and lengths brought up to date."""
     cleaned = personal_data.redact(docs, fit_personal_data_tagger(docs))

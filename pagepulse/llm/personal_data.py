@@ -35,7 +35,7 @@ ANCHOR = re.compile(r"[0-9@]+")
 WINDOW, STRIDE, MARGIN = 64, 32, 20
 # A long run of digits is read in sections, each with some text around it, and
 # windows are scored in groups, so memory doesn't grow with a text.
-SECTION, OVERLAP, GROUP = 16_384, 256, 2048
+SECTION, OVERLAP, GROUP = 8192, 256, 512
 # Most stretches of each kind that the tagger learns from.
 PIECES_EACH = 200
 # Characters of a piece to learn from, without what is around it.
