@@ -10,6 +10,10 @@ Plain Parquet has no upsert, so the maintained tables use two layouts:
   columns such as ``event_date`` come before ``batch_id`` so that a date
   filter prunes the scan to that date's folders.
 
+  Batches can be merged: the merged rows of batches up to N are one more batch,
+  numbered -(N + 1).  The tables of a store share a list of finished merges;
+  readers take those and the batches after the last one.
+
 * **Versioned** tables (``.../version=N/``).  A merge writes the complete
   new state as the next version; readers take the greatest version.  The
   new partition folder is moved into place when the write commits, so a
@@ -21,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,3 +111,29 @@ def read_version(spark: SparkSession, path: str, struct: T.StructType,
     return (spark.read.schema(full).parquet(path)
             .where(F.col(VERSION_COL) == F.lit(version))
             .select(*struct.fieldNames()))
+
+
+MERGES = "merged_batches"
+
+
+def merged_upto(spark: SparkSession, root: str) -> list[int]:
+    """The last batch of each finished merge of the store ``root``, ascending."""
+    found = read_batches(spark, f"{root.rstrip('/')}/{MERGES}", T.StructType([]))
+    return sorted(row[0] for row in found.select(BATCH_COL).distinct().collect()) if found.inputFiles() else []
+
+
+def record_merge(spark: SparkSession, root: str, upto: int) -> None:
+    """From now on readers take the merged rows of batches up to ``upto``."""
+    write_batch(spark.range(1, numPartitions=1), f"{root.rstrip('/')}/{MERGES}", upto)
+
+
+def merged_id(upto: int) -> int:
+    return -(upto + 1)
+
+
+def current_batches(merges: Sequence[int]) -> Column:
+    """The batches a reader takes, given the finished merges."""
+    batch = F.col(BATCH_COL)
+    if not merges:
+        return batch >= 0
+    return batch.isin([merged_id(upto) for upto in merges]) | (batch > max(merges))

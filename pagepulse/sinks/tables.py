@@ -9,7 +9,7 @@ read back as the same table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +79,16 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def stored_rows(spark: SparkSession, root: str, name: str, struct: T.StructType,
+                parts: Sequence[T.StructField] = (), batches: tuple[int, int] | None = None) -> DataFrame:
+    """The rows of a table as stored: of all current batches, or of those in
+    ``batches`` (first and last).  Both are partition filters."""
+    rows = store.read_batches(spark, table_dir(root, name), struct, parts)
+    if batches:
+        return rows.where(F.col(store.BATCH_COL).between(*batches))
+    return rows.where(store.current_batches(store.merged_upto(spark, root)))
+
+
 # ---------------------------------------------------------------- facts
 
 def fact_rows(records: DataFrame) -> DataFrame:
@@ -102,12 +112,12 @@ def write_facts(records: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_facts(spark: SparkSession, root: str, lo=None, hi=None,
-               keep_order: bool = False) -> DataFrame:
+               keep_order: bool = False, batches: tuple[int, int] | None = None) -> DataFrame:
     """The fact table as page events, optionally limited to hour buckets in
     ``[lo, hi)``.  The bounds are stated on the date partition (pruning the
     scan to those dates' folders) and on ``hour_start`` (a grouping key, so
     the filter runs before the merge of batches)."""
-    df = store.read_batches(spark, table_dir(root, FACTS), FACT_STORED, [DATE_PART])
+    df = stored_rows(spark, root, FACTS, FACT_STORED, [DATE_PART], batches)
     if lo is not None:
         lo_ts = TF.to_utc(lo)
         df = df.where((F.col("event_date") >= F.lit(lo_ts.date()))
@@ -130,7 +140,7 @@ def read_facts_on_hours(spark: SparkSession, root: str, hours) -> DataFrame:
     hours be skipped."""
     hours = sorted({TF.to_utc(h) for h in hours})
     dates = sorted({h.date() for h in hours})
-    df = store.read_batches(spark, table_dir(root, FACTS), FACT_STORED, [DATE_PART])
+    df = stored_rows(spark, root, FACTS, FACT_STORED, [DATE_PART])
     df = df.where(F.col("event_date").isin(*[F.lit(d) for d in dates])
                   & F.col("hour_start").isin(*[TF.ts_lit(h) for h in hours]))
     values = [c for c in FACT_ORDER] + ["day", "hour", "event_date"]
@@ -186,11 +196,11 @@ LAST_WRITES = {
 
 def read_lookup(spark: SparkSession, root: str, name: str,
                 only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-                keep_order: bool = False) -> DataFrame:
+                keep_order: bool = False, batches: tuple[int, int] | None = None) -> DataFrame:
     """A lookup table with its key rule applied across batches.  ``only`` can
     limit the stored rows by their key before the batches are merged."""
     columns = LOOKUP_STORED[name].fieldNames()
-    df = only(store.read_batches(spark, table_dir(root, name), LOOKUP_STORED[name]))
+    df = only(stored_rows(spark, root, name, LOOKUP_STORED[name], batches=batches))
     if name not in LAST_WRITES:
         return df.select(*columns).distinct()
     keys, order = LAST_WRITES[name]
@@ -206,25 +216,46 @@ def write_quarantine(rejected: DataFrame, root: str, batch_id: int) -> None:
                       table_dir(root, QUARANTINE), batch_id)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    df = store.read_batches(spark, table_dir(root, QUARANTINE), QUARANTINE_STORED)
+def read_quarantine(spark: SparkSession, root: str, batches: tuple[int, int] | None = None) -> DataFrame:
+    df = stored_rows(spark, root, QUARANTINE, QUARANTINE_STORED, batches=batches)
     return df.select(*QUARANTINE_STORED.fieldNames()).distinct()
 
 
-def compact_store(spark: SparkSession, source: str, target: str) -> None:
-    """Write the merged state of every table under ``source`` to ``target``
-    as a single batch in the same layout.
-
-    Each micro-batch adds a folder per table (and per date for the facts);
-    reads merge them all.  Compaction pays that merge once: readers switch
-    to ``target``, which holds one row per key.  ``source`` is left as it
-    is, so readers of it are never disturbed.
-    """
-    facts = read_facts(spark, source, keep_order=True)
+def _copy_merged(spark: SparkSession, source: str, target: str, batch_id: int,
+                 batches: tuple[int, int] | None = None) -> None:
+    """Write the rows of every table of ``source``, one for each key, as one batch."""
+    facts = read_facts(spark, source, keep_order=True, batches=batches)
     store.write_batch(facts.select(*FACT_STORED.fieldNames(), "event_date"),
-                      table_dir(target, FACTS), 0, ["event_date"],
+                      table_dir(target, FACTS), batch_id, ["event_date"],
                       sort_by=["hour_start", "message_id"])
     for name in LOOKUPS:
-        merged = read_lookup(spark, source, name, keep_order=True)
-        store.write_batch(merged, table_dir(target, name), 0, sort_by=LOOKUP_KEYS[name])
-    store.write_batch(read_quarantine(spark, source), table_dir(target, QUARANTINE), 0)
+        merged = read_lookup(spark, source, name, keep_order=True, batches=batches)
+        store.write_batch(merged, table_dir(target, name), batch_id, sort_by=LOOKUP_KEYS[name])
+    store.write_batch(read_quarantine(spark, source, batches), table_dir(target, QUARANTINE), batch_id)
+
+
+def merge_batches(spark: SparkSession, root: str, upto: int) -> bool:
+    """Merge the batches of every table after the last merge, up to batch
+    ``upto``, into one.  Returns whether there was anything to merge.
+
+    Each micro-batch adds a folder to every table (for the facts, to every date
+    it touches), and readers merge them all.  After a merge they read one folder
+    in place of the merged ones; each row is rewritten once.  A stream can go
+    on writing later batches meanwhile.  Readers see the merge when all tables
+    are written, so one that fails half-way changes nothing and can be repeated.
+    Batches up to ``upto`` must be complete; they are kept, for readers that
+    started earlier, and can be removed once none of those runs.
+    """
+    merges = store.merged_upto(spark, root)
+    first = merges[-1] + 1 if merges else 0
+    if upto < first:
+        return False
+    _copy_merged(spark, root, root, store.merged_id(upto), (first, upto))
+    store.record_merge(spark, root, upto)
+    return True
+
+
+def compact_store(spark: SparkSession, source: str, target: str) -> None:
+    """Write the merged state of every table under ``source`` to the new root
+    ``target`` as a single batch.  ``source`` is left as it is."""
+    _copy_merged(spark, source, target, 0)

@@ -9,6 +9,8 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows, rows_of
+from pagepulse.plans import feed
+from pagepulse.sinks import store
 from pagepulse.sinks import tables as ST
 from pagepulse.streaming import counts, dedup, ingest
 
@@ -16,21 +18,22 @@ PARTS = 4
 
 
 def _split(source: str, order: str, parts: int) -> str:
-    """Write the rows of ``source`` as ``parts`` files in arrival order."""
+    """Write the rows of ``source`` as ``parts`` files in arrival order.  Streams
+    don't see them yet, as their names start with an underscore."""
     folder = tempfile.mkdtemp(prefix="stream-input-")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW t AS SELECT *, ntile({parts}) OVER (ORDER BY {order}) AS _part "
                 f"FROM read_parquet('{source}')")
     for part in range(1, parts + 1):
         con.execute(f"COPY (SELECT * EXCLUDE (_part) FROM t WHERE _part = {part}) "
-                    f"TO '{folder}/part-{part}.staged' (FORMAT PARQUET)")
+                    f"TO '{folder}/_part-{part}.parquet' (FORMAT PARQUET)")
     return folder
 
 
 def _release(folder: str, upto: int) -> None:
     """Make the first ``upto`` staged files visible to the stream."""
     for part in range(1, upto + 1):
-        staged = f"{folder}/part-{part}.staged"
+        staged = f"{folder}/_part-{part}.parquet"
         if os.path.exists(staged):
             os.rename(staged, f"{folder}/part-{part}.parquet")
 
@@ -139,3 +142,43 @@ def test_ingest_refreshes_reports_after_each_batch(spark, data_dir, work):
     streamed = sorted(rows_of(read_entries(spark, reports_out)), key=repr)
     again = sorted(rows_of(refresh_from_store(spark, out, as_of, f"{work}/direct")), key=repr)
     assert streamed and streamed == again
+
+
+def _tables(spark, out):
+    return ([sorted(rows_of(ST.read_facts(spark, out)), key=repr), sorted(rows_of(ST.read_quarantine(spark, out)), key=repr)]
+            + [sorted(rows_of(ST.read_lookup(spark, out, name)), key=repr) for name in ST.LOOKUPS])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_a_stream_runs_across_merges_of_its_batches(spark, data_dir, work, scale):
+    root = f"{data_dir}/{scale}"
+    folder = _split(f"{root}/feed_frames.parquet", "received_at, frame_seq", PARTS)
+    out, checkpoint, plain = f"{work}/out", f"{work}/cp", f"{work}/plain"
+    _release(folder, 3)
+    ingest.start_feed_ingest(spark, folder, out, checkpoint, max_files_per_trigger=1, merge_every=2)
+    assert store.merged_upto(spark, out) == [1]
+    # The batch that completed the merge runs again, and one more arrives.
+    _replay_last_batch(checkpoint)
+    _release(folder, PARTS)
+    ingest.start_feed_ingest(spark, folder, out, checkpoint, max_files_per_trigger=1)
+    feed.ingest_frames(spark.read.parquet(folder), plain, 0)
+    assert _tables(spark, out) == _tables(spark, plain)
+    before = ST.stored_rows(spark, out, ST.FACTS, ST.FACT_STORED, [ST.DATE_PART]).select("batch_id").distinct().collect()
+    assert {b for b, in before} == {-2, 2, 3}
+    assert ST.merge_batches(spark, out, 3) and not ST.merge_batches(spark, out, 3)
+    after = ST.stored_rows(spark, out, ST.FACTS, ST.FACT_STORED, [ST.DATE_PART]).select("batch_id").distinct().collect()
+    assert {b for b, in after} == {-2, -4}
+    assert _tables(spark, out) == _tables(spark, plain)
+
+
+def test_readers_ignore_a_merge_that_failed(spark, data_dir, work, monkeypatch):
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/feed_frames.parquet")
+    for batch in range(2):
+        feed.ingest_frames(frames.where(f"frame_seq % 2 = {batch}"), work, batch)
+    whole = _tables(spark, work)
+    with monkeypatch.context() as broken:
+        broken.setattr(ST, "read_quarantine", lambda *a, **b: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ST.merge_batches(spark, work, 1)
+    assert store.merged_upto(spark, work) == [] and _tables(spark, work) == whole
+    assert ST.merge_batches(spark, work, 1) and _tables(spark, work) == whole
