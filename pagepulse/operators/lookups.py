@@ -217,3 +217,20 @@ def answer_lookup_requests(parsed: DataFrame, events: DataFrame, user_pages: Dat
     bad = req.where(~F.col("valid") | ~F.col("question").isin(*LOOKUP_QUESTIONS))
     a_bad = _answer(bad, empty=F.lit(True))
     return a1.unionByName(a2).unionByName(a3).unionByName(a4).unionByName(a5).unionByName(a_bad)
+
+
+def page_lookup_timing(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """For each valid page lookup, when the page was created and first arrived,
+    its age in seconds, and whether it had arrived when it was asked for.
+
+    ``records`` are the passing page-creation records.  Only those of requested
+    pages are aggregated, to one row a page before the join.
+    """
+    asked = (parse_lookup_requests(requests).where((F.col("question") == "category_b_4") & F.col("valid"))
+             .select("request_id", "page_id"))
+    pages = (records.join(asked.select("page_id").distinct(), "page_id", "left_semi").groupBy("page_id")
+             .agg(F.min("event_ts").alias("created_at"), F.min("received_at").alias("arrived_at")))
+    age = (F.unix_micros("asked_at") - F.unix_micros("created_at")) / 1e6
+    return (asked.join(requests.select("request_id", "asked_at"), "request_id").join(pages, "page_id", "left")
+            .select("request_id", "page_id", "asked_at", "created_at", "arrived_at", age.alias("age_seconds"),
+                    F.coalesce(F.col("arrived_at") <= F.col("asked_at"), F.lit(False)).alias("found")))

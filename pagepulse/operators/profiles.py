@@ -127,3 +127,38 @@ def domain_hour_deviations(events: DataFrame) -> DataFrame:
             .withColumn("expected", others)
             .select("hour_start", "domain", "num_messages", "expected",
                     F.when(F.col("expected") > 0, F.col("num_messages") / F.col("expected")).alias("ratio")))
+
+
+def arrival_delay_percentiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Median and 99th percentile of the seconds from an event to its first
+    arrival, by date and domain.
+
+    ``events`` carry ``arrived_at``.  Tasks summarise the delays of a group in
+    sketches of bounded size, so a large domain needs no more memory than a small
+    one.  Each figure is a delay of the group whose rank is off by at most a share
+    of 1 / ``accuracy``.
+    """
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("event_ts")) / 1e6
+    found = events.groupBy("event_date", "domain").agg(
+        F.count("*").alias("events"), F.percentile_approx(delay, [0.5, 0.99], accuracy).alias("p"))
+    return found.select("event_date", "domain", "events", F.col("p")[0].alias("p50_seconds"), F.col("p")[1].alias("p99_seconds"))
+
+
+def domains_created_together(events: DataFrame) -> DataFrame:
+    """For every two domains, how many users created pages on both, and what
+    share that is of the users of either.
+
+    Users with the same set of domains are counted first, and each different set
+    gives its pairs once, whatever the number of its users.
+    """
+    sets = events.groupBy("user_id").agg(F.sort_array(F.collect_set("domain")).alias("domains"))
+    sets = sets.groupBy("domains").agg(F.count("*").alias("users"))
+    users = (sets.select(F.explode("domains").alias("domain"), "users")
+             .groupBy("domain").agg(F.sum("users").alias("users")))
+    pairs = (sets.select("domains", "users", F.posexplode("domains").alias("place", "domain_a"))
+             .select("domain_a", "users", F.explode(F.slice("domains", F.col("place") + 2, F.size("domains"))).alias("domain_b"))
+             .groupBy("domain_a", "domain_b").agg(F.sum("users").alias("shared_users")))
+    for side in ("a", "b"):
+        pairs = pairs.join(users.select(F.col("domain").alias(f"domain_{side}"), F.col("users").alias(f"users_{side}")), f"domain_{side}")
+    return pairs.select("domain_a", "domain_b", "users_a", "users_b", "shared_users",
+                        (F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users"))).alias("similarity"))

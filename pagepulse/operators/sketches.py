@@ -10,9 +10,13 @@ one; large ones have a relative standard error of about 1.04 / sqrt(2^lg_k),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagepulse.functions.time import MICROS_PER_HOUR
+
 # Log2 of the number of sketch buckets.
 SKETCH_LG_K = 14
 DEFAULT_SHARE = 0.01
@@ -44,3 +48,44 @@ def heavy_hitter_users(events: DataFrame, share: float = DEFAULT_SHARE) -> DataF
                .join(F.broadcast(total), "_k")
                .where(F.col("n") >= F.lit(share) * F.col("total")))
     return flagged.select("user_id", F.col("n").cast("double").alias("est_events"))
+
+
+def hourly_user_summaries(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """A sketch of the active users of each hour: hour_start, users."""
+    return events.groupBy("hour_start").agg(F.hll_sketch_agg("user_id", lg_k).alias("users"))
+
+
+def active_users_in_ranges(summaries: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Distinct users of the last ``lengths`` hours at the end of every hour in
+    ``summaries``, from the hours' sketches alone: range_start, range_end, est_users.
+
+    Users counted twice in merged sketches count once.  So a range is the union of
+    two overlapping blocks whose hours are a power of two, and blocks of each size
+    are unions of two of half that size: each hour costs a few unions for each
+    length, not one for every hour in it.  One task merges the blocks; it reads one
+    sketch of bounded size for each hour of the history.
+    """
+    def union(a, b):
+        return F.coalesce(F.hll_union(a, b), a, b)
+
+    number = F.floor(F.unix_micros("hour_start") / MICROS_PER_HOUR)
+    span = summaries.agg(F.min(number).alias("low"), F.max(number).alias("high"))
+    # Hours without events have no sketch, but blocks start there too.
+    hours = span.select(F.explode(F.sequence(F.col("low") - max(lengths) + 1, "high")).alias("number")).where("low is not null")
+    blocks = hours.join(summaries.select(number.alias("number"), "users"), "number", "left").withColumn("block_0", F.col("users"))
+    order = Window.orderBy("number")
+    for level in range(1, max(lengths).bit_length()):
+        half = F.col(f"block_{level - 1}")
+        blocks = blocks.withColumn(f"block_{level}", union(half, F.lead(half, 1 << (level - 1)).over(order)))
+    ranges = []
+    for length in lengths:
+        level = length.bit_length() - 1
+        block = F.col(f"block_{level}")
+        first, second = (F.lag(block, back).over(order) for back in (length - 1, (1 << level) - 1))
+        ranges.append(F.struct(F.lit(length).alias("length"), union(first, second).alias("users")))
+    end = (F.col("number") + 1) * MICROS_PER_HOUR
+    return (blocks.select("number", F.col("users").isNotNull().alias("present"), F.array(*ranges).alias("ranges")).where("present")
+            .select("number", F.explode("ranges").alias("range"))
+            .select(F.timestamp_micros(end - F.col("range.length") * MICROS_PER_HOUR).alias("range_start"),
+                    F.timestamp_micros(end).alias("range_end"),
+                    F.hll_sketch_estimate("range.users").cast("double").alias("est_users")))

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagepulse.functions import time as TF
+
 STORED_COLUMNS = ["run_id", "run_at", "time_start", "time_end", "window_start",
                   "window_end", "statistics"]
 
@@ -25,11 +27,12 @@ USER_ENTRY = (r"(?s)^\{user_id: ([0-9]+), user_name: (.*), num_pages_created: ([
               r"page_titles: \[(.*)\]\}$")
 
 
-def _newest(df: DataFrame, keys) -> DataFrame:
-    """The row greatest in (run_at, run_id) per key."""
-    order = F.struct("run_at", "run_id", *[c for c in STORED_COLUMNS if c not in ("run_at", "run_id")])
+def _newest(df: DataFrame, keys, more=()) -> DataFrame:
+    """The row greatest in (run_at, run_id) per key; ``more`` names further
+    columns to keep."""
+    order = F.struct("run_at", "run_id", *[c for c in STORED_COLUMNS if c not in ("run_at", "run_id")], *more)
     best = df.groupBy(*keys).agg(F.max(order).alias("_b"))
-    return best.select(*[F.col("_b")[c].alias(c) for c in STORED_COLUMNS])
+    return best.select(*[F.col("_b")[c].alias(c) for c in [*STORED_COLUMNS, *more]])
 
 
 def read_report(stored: DataFrame, report: str = "first_request") -> DataFrame:
@@ -232,3 +235,42 @@ def render_report_text(domain_counts: DataFrame, bot_counts: DataFrame,
     out = first.unionByName(second).unionByName(third)
     return out.select("report", *HOUR_KEYS,
                       F.regexp_replace("statistics", "'", "").alias("statistics"))
+
+
+# Hours between a run and the windows it may have written, by report.
+WINDOW_LAGS = {"first_request": (2, 7), "second_request": (2, 7), "third_request": (7, 7)}
+WINDOW_HOURS = {"first_request": 1, "second_request": 1, "third_request": 6}
+
+
+def dated_reports(stored: DataFrame) -> DataFrame:
+    """Stored rows with the window each one covers, and ``reason`` where none
+    can be told.
+
+    Old rows carry hour labels only.  Their window is the hour before the run
+    that has the label and that a run on time would have written.
+    """
+    run_hour = TF.hour_start("run_at")
+    report, lags = F.col("report"), F.create_map(*[x for name, (low, high) in WINDOW_LAGS.items() for x in (
+        F.lit(name), F.sequence(F.lit(low), F.lit(high)))])
+    hours = F.transform(lags[report], lambda lag: run_hour - F.make_dt_interval(F.lit(0), lag))
+    dated = F.filter(hours, lambda hour: TF.hour_label(hour) == F.col("time_start"))
+    length = F.create_map(*[F.lit(x) for pair in WINDOW_HOURS.items() for x in pair])[report]
+    start = F.coalesce("window_start", F.get(dated, F.lit(0)))
+    reason = F.when(~report.isin(*WINDOW_LAGS), F.lit("unknown_report")).when(start.isNull(), F.lit("no_matching_hour"))
+    return (stored.withColumn("reason", reason).withColumn("window_start", F.when(F.col("reason").isNull(), start).otherwise(F.col("window_start")))
+            .withColumn("window_end", F.when(F.col("reason").isNull(), F.col("window_start") + F.make_dt_interval(F.lit(0), length))
+                        .otherwise(F.col("window_end"))))
+
+
+def migrated_reports(dated: DataFrame) -> DataFrame:
+    """Typed entries of the newest run for each report and window: one row for
+    each domain, and one with the text for the top-users report, whose names and
+    titles can't be told apart safely."""
+    newest = _newest(dated.where(F.col("reason").isNull()), ["report", "window_start"], ["report"])
+    counts = (parse_stored_domain_counts(newest).groupBy("run_id", "report", "domain").agg(F.sum("num").alias("value"))
+              .join(newest.select("run_id", "report", "window_start", "window_end"), ["run_id", "report"])
+              .withColumn("statistics", F.lit(None).cast("string")))
+    users = newest.where(F.col("report") == "third_request").select(
+        "*", F.lit(None).cast("string").alias("domain"), F.lit(None).cast("long").alias("value"))
+    columns = ["report", "window_start", "window_end", "domain", "value", "statistics", "run_id"]
+    return counts.select(columns).unionByName(users.select(columns))

@@ -138,6 +138,16 @@ def feed_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     return sessions.feed_gap_audit(read_feed_captures(spark, root))
 
 
+def arrival_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long the events of each domain and date took to arrive."""
+    return profiles.arrival_delay_percentiles(clean_events(spark, root, keep_arrival=True))
+
+
+def domains_created_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of domains with users who created pages on both."""
+    return profiles.domains_created_together(clean_events(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the input tables registered as views under
 # their names.  Hour buckets, dates and hours are computed from epoch
@@ -306,3 +316,11 @@ steps AS (SELECT *, lag(o) OVER w AS prev, lag(copy) OVER w AS prev_copy FROM re
           WINDOW w AS (PARTITION BY topic, partition_no ORDER BY o))
 SELECT topic, partition_no, prev + 1, o - 1, o - prev - 1, prev_copy[1], copy[1], prev_copy[2] <> copy[2]
 FROM steps WHERE o - prev > 1"""
+
+DOMAINS_CREATED_TOGETHER_SQL = CLEAN_EVENTS_CTE_SQL + """,
+pairs AS (SELECT DISTINCT domain, user_id FROM clean),
+users AS (SELECT domain, count(*) AS n FROM pairs GROUP BY domain),
+shared AS (SELECT a.domain AS domain_a, b.domain AS domain_b, count(*) AS n
+           FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.domain < b.domain GROUP BY ALL)
+SELECT domain_a, domain_b, a.n AS users_a, b.n AS users_b, s.n AS shared_users, s.n / (a.n + b.n - s.n) AS similarity
+FROM shared s JOIN users a ON a.domain = domain_a JOIN users b ON b.domain = domain_b"""

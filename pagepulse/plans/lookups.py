@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.functions import time as TF
 from pagepulse.operators import lookups, tables
+from pagepulse.operators.cleaning import passing_rows
 from pagepulse.plans.events import (CLEAN_EVENTS_CTE_SQL, PASSING_ROWS_SQL, UTC_HOUR_SQL,
                                     clean_events)
 from pagepulse.sources.tables import read_lookup_requests, read_page_creations
@@ -102,6 +103,11 @@ def answer_requests(spark: SparkSession, root: str, requests: DataFrame) -> Data
         tables.user_hour_table(lookups.requested(by_hour, parsed, "hour")))
 
 
+def page_lookup_timing(spark: SparkSession, root: str) -> DataFrame:
+    """How old the pages were that users looked up, and whether they had arrived."""
+    return lookups.page_lookup_timing(read_lookup_requests(spark, root), passing_rows(read_page_creations(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default parameters.
 
@@ -247,3 +253,10 @@ UNION ALL
 SELECT request_id, question, true, NULL, NULL, NULL, NULL, NULL, NULL FROM req
 WHERE NOT valid OR question NOT IN ('category_b_1', 'category_b_2', 'category_b_3',
                                     'category_b_4', 'category_b_5')"""
+
+PAGE_LOOKUP_TIMING_SQL = PASSING_CTE_SQL + "," + PARSED_REQUESTS_BODY_SQL + """,
+pages AS (SELECT page_id, min(event_ts) AS created_at, min(received_at) AS arrived_at FROM passing GROUP BY page_id)
+SELECT request_id, p.page_id, r.asked_at, created_at, arrived_at,
+       (epoch_us(asked_at) - epoch_us(created_at)) / 1e6 AS age_seconds, coalesce(arrived_at <= asked_at, false) AS found
+FROM parsed p JOIN lookup_requests r USING (request_id) LEFT JOIN pages USING (page_id)
+WHERE p.question = 'category_b_4' AND valid"""

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pagepulse.functions import time as TF
 from pagepulse.operators import reports, stored_reports
 from pagepulse.plans.events import CLEAN_EVENTS_CTE_SQL, clean_events
+from pagepulse.session import dataset_root
+from pagepulse.sinks import store
 from pagepulse.sources.tables import read_stored_reports
 
 DEFAULT_REPORT = "first_request"
@@ -44,6 +48,26 @@ def hourly_report_freshness(spark: SparkSession, root: str) -> DataFrame:
     return stored_reports.hourly_report_freshness(read_stored_reports(spark, root))
 
 
+REPORT_ENTRIES = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("domain", T.StringType()), T.StructField("value", T.LongType()),
+    T.StructField("statistics", T.StringType()), T.StructField("run_id", T.LongType())])
+REPORT_PARTS = [T.StructField("report", T.StringType()), T.StructField("window_date", T.DateType())]
+
+
+def migrate_stored_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move the text reports into a typed table, partitioned by report and date,
+    and return it.  Rows without a known report or window go to a quarantine
+    table beside it, with the reason.  A rerun replaces both."""
+    out = out or dataset_root(spark, root) + "/migrated_reports"
+    dated = stored_reports.dated_reports(read_stored_reports(spark, root))
+    store.write_batch(dated.where("reason is not null"), out + "/quarantine", 0, replace_all=True)
+    entries = stored_reports.migrated_reports(dated).withColumn("window_date", TF.utc_date("window_start"))
+    store.write_batch(entries, out + "/entries", 0, ["report", "window_date"], sort_by=["window_start", "domain"], replace_all=True)
+    return (store.read_batches(spark, out + "/entries", REPORT_ENTRIES, REPORT_PARTS)
+            .select("report", "window_start", "window_end", "domain", "value", "statistics", "run_id"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -146,3 +170,22 @@ runs AS (SELECT report, window_start, run_id, run_at, coalesce(f, '') AS f,
 SELECT report, window_start, arg_min(run_id, (run_at, run_id)) AS first_run_id, min(run_at) AS first_run_at,
        count(*) AS runs, bool_or(f <> first_f) AS changed, max(run_at) FILTER (WHERE f <> last_f) AS last_changed_at
 FROM runs GROUP BY report, window_start"""
+
+MIGRATE_STORED_REPORTS_SQL = """
+WITH runs AS (SELECT *, to_timestamp((epoch_us(run_at) // 3600000000) * 3600) AS run_hour FROM stored_reports
+              WHERE report IN ('first_request', 'second_request', 'third_request')),
+lagged AS (SELECT run_id, max(run_hour - to_hours(lag)) AS found
+           FROM runs, (SELECT unnest([2, 3, 4, 5, 6, 7]) AS lag)
+           WHERE (lag = 7 OR report <> 'third_request')
+                 AND time_start = concat((epoch_us(run_hour - to_hours(lag)) // 3600000000) % 24, ':00')
+           GROUP BY run_id),
+newest AS (
+  SELECT * FROM (
+    SELECT run_id, report, statistics, coalesce(window_start, found) AS start,
+           row_number() OVER (PARTITION BY report, coalesce(window_start, found) ORDER BY run_at DESC, run_id DESC) AS r
+    FROM runs LEFT JOIN lagged USING (run_id) WHERE coalesce(window_start, found) IS NOT NULL) WHERE r = 1),""" + _parsed_counts_sql("newest") + """
+SELECT n.report, start AS window_start, start + INTERVAL 1 HOUR AS window_end, domain, CAST(sum(num) AS BIGINT) AS value,
+       NULL AS statistics, run_id
+FROM newest n JOIN parsed p USING (run_id) GROUP BY ALL
+UNION ALL
+SELECT report, start, start + INTERVAL 6 HOUR, NULL, NULL, statistics, run_id FROM newest WHERE report = 'third_request'"""

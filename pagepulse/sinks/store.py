@@ -40,9 +40,10 @@ def _with_partition_fields(struct: T.StructType, extra: Sequence[T.StructField])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
-                partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+                partition_cols: Sequence[str] = (), sort_by: Sequence[str] = (),
+                replace_all: bool = False) -> None:
     """Write ``df`` as batch ``batch_id``, replacing only that batch's
-    partitions.
+    partitions or, with ``replace_all``, all that the table holds.
 
     Rows are brought together by partition value, so a date gets few files;
     adaptive execution splits a date that holds a large share of the data.
@@ -57,7 +58,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     if sort_by:
         out = out.sortWithinPartitions(*partition_cols, BATCH_COL, *sort_by)
     (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_cols, BATCH_COL)
         .parquet(path))
 

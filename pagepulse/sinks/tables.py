@@ -105,10 +105,10 @@ def fact_rows(records: DataFrame) -> DataFrame:
                    .withColumn("hour", TF.utc_hour("event_ts")))
 
 
-def write_facts(records: DataFrame, root: str, batch_id: int) -> None:
+def write_facts(records: DataFrame, root: str, batch_id: int, replace_all: bool = False) -> None:
     facts = fact_rows(records).select(*FACT_STORED.fieldNames(), "event_date")
     store.write_batch(facts, table_dir(root, FACTS), batch_id, ["event_date"],
-                      sort_by=["hour_start", "message_id"])
+                      sort_by=["hour_start", "message_id"], replace_all=replace_all)
 
 
 def read_facts(spark: SparkSession, root: str, lo=None, hi=None,
@@ -180,9 +180,9 @@ LOOKUP_KEYS = {
 }
 
 
-def write_lookup(records: DataFrame, root: str, name: str, batch_id: int) -> None:
+def write_lookup(records: DataFrame, root: str, name: str, batch_id: int, replace_all: bool = False) -> None:
     store.write_batch(lookup_rows(records, name), table_dir(root, name), batch_id,
-                      sort_by=LOOKUP_KEYS[name])
+                      sort_by=LOOKUP_KEYS[name], replace_all=replace_all)
 
 
 # Keys of the tables that keep the last write of each key, and the order of writes.

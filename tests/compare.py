@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -32,11 +33,13 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_plain(v) for v in row) for row in df.collect()]
 
 
-def duck_rows(root: str, sql: str) -> list[tuple]:
+def duck_rows(root: str, sql: str, files: str = "") -> list[tuple]:
+    """``files`` is a pattern for the files of a table that is a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        if not files or os.path.exists(f"{root}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet{files}')")
     return [tuple(_plain(v) for v in row) for row in con.execute(sql).fetchall()]
 
 

@@ -7,10 +7,10 @@ import tempfile
 
 import pytest
 
-from compare import assert_same_rows, rows_of
+from compare import assert_same_rows, duck_rows, rows_of
 from pagepulse import schema as S
 from pagepulse.operators import sessions
-from pagepulse.plans import answer_pages, asked_reports, events, serving, stored, tables
+from pagepulse.plans import answer_pages, asked_reports, erasure, events, lookups, serving, stored, tables
 from pagepulse.sinks import store
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     (asked_reports.answer_report_requests, asked_reports.ANSWER_REPORT_REQUESTS_SQL),
     (asked_reports.replay_feed_reports, asked_reports.REPLAY_FEED_REPORTS_SQL),
     (answer_pages.render_answer_pages, answer_pages.RENDER_ANSWER_PAGES_SQL),
+    (events.domains_created_together, events.DOMAINS_CREATED_TOGETHER_SQL),
+    (lookups.page_lookup_timing, lookups.PAGE_LOOKUP_TIMING_SQL),
+    (asked_reports.answers_as_shown, asked_reports.ANSWERS_AS_SHOWN_SQL),
+    (stored.migrate_stored_reports, stored.MIGRATE_STORED_REPORTS_SQL),
+    (erasure.forget_users, erasure.FORGET_USERS_SQL),
 ]
 
 
@@ -70,3 +75,61 @@ def test_a_refresh_leaves_other_dates_alone(spark, data_dir):
     others, own = files(False), files(True)
     serving.refresh_reports_from_store(spark, root, "2026-03-09 12:30:00")
     assert others and own and files(False) == others and not files(True) & own
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_users_of_ranges_are_close_to_exact(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    found = rows_of(tables.active_users_any_range(spark, root, (1, 5, 24, 168)))
+    exact = {row[:2]: row[2] for row in duck_rows(root, events.CLEAN_EVENTS_CTE_SQL + """,
+        ranges AS (SELECT DISTINCT hour_start + INTERVAL 1 HOUR - to_hours(n) AS low, hour_start + INTERVAL 1 HOUR AS high
+                   FROM clean, (SELECT unnest([1, 5, 24, 168]) AS n))
+        SELECT low, high, count(DISTINCT user_id) FROM ranges JOIN clean ON event_ts >= low AND event_ts < high GROUP BY ALL""")}
+    assert len(found) == len(exact)
+    assert all(abs(users - exact[low, high]) <= 0.05 * exact[low, high] for low, high, users in found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delay_percentiles_have_the_right_rank(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    delays = {}
+    for date, domain, delay in duck_rows(root, events.CLEAN_EVENTS_CTE_SQL
+                                         + "SELECT event_date, domain, (epoch_us(arrived_at) - epoch_us(event_ts)) / 1e6 FROM clean"):
+        delays.setdefault((date, domain), []).append(delay)
+    found = rows_of(events.arrival_delay_percentiles(spark, root))
+    assert {row[:2] for row in found} == set(delays) and len(found) == len(delays)
+    for date, domain, count, *values in found:
+        group = delays[date, domain]
+        assert count == len(group)
+        for p, value in zip((0.5, 0.99), values):
+            assert value in group
+            assert sum(d < value for d in group) <= (p + 0.005) * count and sum(d <= value for d in group) >= (p - 0.005) * count
+
+
+def test_erased_users_are_gone_from_the_files(spark, data_dir):
+    root, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="erased-")
+    erasure.forget_users(spark, root, out=out)
+    for name in ("event_fact_table", "user_pages", "user_hour"):
+        assert spark.read.parquet(f"{out}/{name}").where("user_id in (1001, 1004)").count() == 0
+    again = erasure.erase_users(spark, out, spark.read.parquet(f"{root}/page_creations.parquet"), [1001, 1004, -5])
+    assert {(r.rows_removed, r.rows_changed) for r in again.collect()} == {(0, 0)}
+
+
+def test_late_files_and_changed_known_pages_are_merged(spark, data_dir):
+    # Input folders made from the given records, first without some of them.
+    source, work = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="late-")
+    records, known = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("page_creations", "known_pages"))
+    early = records.where("received_at < '2026-03-05'")
+
+    def land(creations, pages):
+        creations.write.mode("overwrite").parquet(f"{work}/page_creations.parquet")
+        pages.write.mode("overwrite").parquet(f"{work}/known_pages.parquet")
+        found = tables.accumulate_page_titles(spark, work, f"{work}/out")
+        assert sorted(rows_of(found), key=repr) == sorted(duck_rows(work, tables.ACCUMULATE_PAGE_TITLES_SQL, "/*.parquet"), key=repr)
+        return store.current_version(spark, f"{work}/out", S.KEPT_TITLES)
+
+    first = land(early.where("hash(message_id) % 3 <> 0 or received_at < '2026-03-04'"), known.where("page_id % 2 = 0"))
+    # The last date has more records: only that date is merged again.
+    assert land(early, known.where("page_id % 2 = 0")) - first < first
+    land(early, known)
+    land(early.where("received_at < '2026-03-04'"), known)
