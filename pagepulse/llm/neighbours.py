@@ -23,6 +23,8 @@ from pagepulse.llm.shared import stored
 
 # Vectors of one leaf that a task compares at once, on average.
 PART = 20_000
+# Queries that meet a leaf's vectors together.
+QUERIES = 20_000
 
 
 @dataclasses.dataclass
@@ -110,11 +112,13 @@ def nearest_in_leaf(count: int):
                 queries = _matrix(part["vector"])
                 rough = _units(queries) @ units
                 rough[part["id"].to_numpy()[:, None] == ids] = -2
-                # Rounding may part ties, so twice the number is scored exactly.
-                kept = np.argpartition(-rough, min(2 * count, len(ids)) - 1, axis=1)[:, :2 * count]
-                for query, vector, row, places in zip(part["id"], queries, rough, kept):
-                    places = places[row[places] > -2]
-                    out.append((np.full(len(places), query), ids[places], cosines(vector, vectors[places])))
+                # Rounding may part ties, so all that come near the last place are scored exactly.
+                last = np.partition(rough, -min(count, len(ids)), axis=1)[:, -min(count, len(ids))]
+                for query, vector, row, least in zip(part["id"], queries, rough, last):
+                    places = np.flatnonzero((row >= least - 1e-9) & (row > -2))
+                    scores = cosines(vector, vectors[places])
+                    best = np.lexsort((ids[places], -scores))[:count]
+                    out.append((np.full(len(best), query), ids[places[best]], scores[best]))
         columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
         return pd.DataFrame(dict(zip(("query_id", "id", "score"), columns)))
     return rank
@@ -130,7 +134,7 @@ def nearest(vectors: DataFrame, is_query: str, count: int = 5, key: str = "vec_i
     null or non-finite component take no part; repeated rows count once.
     ``sample`` bounds the vectors on which the trees are built, ``share`` is the
     part of all leaves a query opens: more finds more true neighbours and takes
-    longer.  Large leaves are searched in parts.
+    longer.  A query with fewer candidates than ``count`` gets them all.
     """
     spark = vectors.sparkSession
     usable = (vectors.where(F.col(key).isNotNull() & F.col(column).isNotNull())
@@ -157,16 +161,36 @@ def nearest(vectors: DataFrame, is_query: str, count: int = 5, key: str = "vec_i
     def leaves_of(column: pd.Series) -> pd.Series:
         return pd.Series(list(shared.value.file(_units(_matrix(column)))))
 
-    @F.pandas_udf("array<int>")
-    def leaves_near(column: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.search(unit, opened) for unit in _units(_matrix(column))])
-
     filed = candidates.select("id", "vector", F.explode(leaves_of("vector")).alias("leaf"),
                               F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
-    asked = (usable.where("asks").select("id", "vector", F.explode(leaves_near("vector")).alias("leaf"))
-             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")))
-    found = (asked.groupBy("leaf", "part").cogroup(filed.groupBy("leaf", "part"))
-             .applyInPandas(nearest_in_leaf(count), "query_id long, id long, score double").distinct())
+    asking = usable.where("asks").select("id", "vector")
+    groups = -(-asking.count() // QUERIES)
+
+    def search(queries: DataFrame, opened: int) -> DataFrame:
+        """The best vectors in the ``opened`` leaves nearest to each query.  The
+        queries of a leaf are dealt into groups, and its vectors into parts."""
+        @F.pandas_udf("array<int>")
+        def leaves_near(column: pd.Series) -> pd.Series:
+            return pd.Series([shared.value.search(unit, opened) for unit in _units(_matrix(column))])
+
+        def all_of(number: int, name: str):
+            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, number) - 1).cast("long"))).alias(name)
+
+        asked = (queries.select("id", "vector", F.explode(leaves_near("vector")).alias("leaf"),
+                                F.pmod(F.xxhash64("id"), F.lit(max(1, groups))).alias("group"))
+                 .select("*", all_of(parts, "part")))
+        met = filed.select("*", all_of(groups, "group"))
+        keys = ["leaf", "part", "group"]
+        return (asked.groupBy(*keys).cogroup(met.groupBy(*keys))
+                .applyInPandas(nearest_in_leaf(count), "query_id long, id long, score double").distinct())
+
+    found = stored(search(asking, opened))
+    # Where the leaves held too few vectors, all of them are opened.
+    others = min(count, lengths["count"] - 1)
+    full = found.groupBy("query_id").count().where(F.col("count") >= others).select(F.col("query_id").alias("id"))
+    short = stored(asking.join(full, "id", "left_anti"))
+    if not short.isEmpty():
+        found = found.unionByName(search(short, forest.leaves * trees)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(key), "score"))

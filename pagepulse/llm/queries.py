@@ -21,8 +21,6 @@ TOXICITY_EXAMPLES = 8000
 TOXIC_FROM = 0.3
 LANGUAGE_EXAMPLES = 20_000
 CONTEXT_TOKENS = 2048
-# Texts from which the secret search learns.
-CONTEXT_EXAMPLES = 10_000
 
 
 def fit_toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
@@ -123,7 +121,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: doc_id, n_assign, n_access, n_hex,
     base_sha256, spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    identifiers = secret_scan.common_identifiers(sampled(docs, "doc_id", CONTEXT_EXAMPLES))
+    identifiers = secret_scan.common_identifiers(docs)
     return _span_report(secret_scan.find_secrets(docs, identifiers), secret_scan.KINDS[:3])
 
 

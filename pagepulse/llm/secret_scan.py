@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.shared import SPANS, span_frame
+from pagepulse.llm.shared import SPANS, outside, span_frame
 
 KINDS = ("assign", "access", "hex", "novel")
 # Without the ASCII flag, two letters beyond ASCII would match s and k.
@@ -81,6 +81,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 def novel_spans(judge: NoveltyJudge, text: str, rules: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Incompressible strings just after a sensitive word and outside ``rules``."""
     found: dict[int, int] = {}
+    free = outside(rules)
     for word in SENSITIVE.finditer(text):
         for m in CANDIDATE_START.finditer(text, word.end(), word.end() + BEFORE + 1):
             start = m.start()
@@ -89,7 +90,7 @@ def novel_spans(judge: NoveltyJudge, text: str, rules: list[tuple[int, int, int]
             # Only the start must be near the word.
             end = CANDIDATE.match(text, start).end()
             found[start] = 0
-            if end - start >= LEAST_LENGTH and all(end <= s or e <= start for s, _, e in rules):
+            if end - start >= LEAST_LENGTH and free(start, end):
                 mixed = len(SWITCH.findall(text, start, end)) >= LEAST_SWITCHES
                 found[start] = end if mixed and judge.added(text, start, end) >= NOVELTY else 0
     return [(start, 3, end) for start, end in found.items() if end]
@@ -121,8 +122,7 @@ def find_secrets(docs: DataFrame, identifiers: str = "", column: str = "found")
 
 
 def common_identifiers(docs: DataFrame, size: int = 2000) -> str:
-    """The words that most texts of ``docs`` share, joined by spaces.  The
-    caller bounds ``docs``, ``size`` bounds the result."""
+    """The ``size`` words that most texts of ``docs`` share, joined by spaces."""
     words = F.explode(F.array_distinct(F.split("text", r"[^\p{L}_]+"))).alias("word")
     rows = (docs.select(words).where("length(word) between 3 and 40").groupBy("word").count()
             .where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect())

@@ -272,6 +272,23 @@ def test_neighbours_equal_brute_force_when_every_leaf_is_opened(spark):
     assert neighbours.nearest(table.limit(0), "true").count() == 0
 
 
+def test_neighbours_in_small_tables_and_recall(spark):
+    random = np.random.default_rng(2)
+    for count in (1, 4, 12):
+        table = spark.createDataFrame([(k, random.standard_normal(8).tolist()) for k in range(count)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(table, "true").groupBy("query_id").count().collect()
+        assert sorted(r["count"] for r in found) == [min(5, count - 1)] * (count if count > 1 else 0)
+    vectors = random.standard_normal((3000, 24))
+    vectors[100:160] = vectors[0] * np.arange(1, 61)[:, None]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows, hits = neighbours.nearest(table, "vec_id % 50 = 0").collect(), 0
+    for query in range(0, 3000, 50):
+        scores = neighbours.cosines(vectors[query], vectors)
+        best = [k for k in np.lexsort((np.arange(3000), -scores)) if k != query][:5]
+        hits += len({r.vec_id for r in rows if r.query_id == query} & set(best))
+    assert hits >= 0.9 * 300
+
+
 def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     one, two, three, leak = (prose(k, 60) for k in range(51, 55))
