@@ -9,6 +9,7 @@ strings don't, and are reported.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -33,13 +34,16 @@ SENSITIVE = re.compile(r"password|passwd|pwd|secret|token|api.?key|private.?key|
 # Shortest candidate, the farthest it may start after the word, and the text
 # before it that the compressor sees.
 LEAST_LENGTH, BEFORE, CONTEXT = 16, 48, 512
-# Compressed bytes a string must add for each of its characters.  The compressor
-# leaves short unmatched parts as they are, so random strings add about one.
-NOVELTY = 0.8
-# Changes between letters and digits or between cases, below which a string is
-# a date, a number or a name.
-SWITCH = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
-LEAST_SWITCHES = 4
+# Compressed bytes a string must add for each of its characters: in general,
+# without capitals, which are rare and so need more bytes, and if it changes
+# between letters and digits often.  Names and dates hardly ever do; hexadecimal
+# strings do, and need few bytes.
+NOVELTY, NOVELTY_OF_LOWER, NOVELTY_OF_MIXED = 0.88, 0.75, 0.6
+SWITCH = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
+MANY_SWITCHES = 4
+# Characters that show the compressor how often each one occurs, and the share
+# of digits added to those of the dictionary.
+SHOWN, MORE_DIGITS = 1500, 0.3
 
 
 CODE = """import from return class def function const let var public private static final void string
@@ -50,24 +54,41 @@ username password access_token refresh_token client_secret client_id api_key pri
 authorization bearer credentials config settings environment development production localhost database
 connection_string request response handler controller service repository manager factory builder provider
 getElementById addEventListener toString hashCode equals println System.out.println console.log
-/usr/local/bin/ /home/user/ /etc/config/ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789"""
+/usr/local/bin/ /home/user/ /etc/config/"""
+IN_ORDER = "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789"
 
 
 class NoveltyJudge:
-    """Measures what a string adds to the compressed text before it."""
+    """Measures what a string adds to the compressed text before it.
 
-    def __init__(self, dictionary: bytes):
+    A compressor stores a short text as it is, and then every new string costs
+    one byte a character.  So shuffled characters of the dictionary come first:
+    frequent letters get short codes, even in the shortest text.
+    """
+
+    def __init__(self, dictionary: str):
+        content = zstandard.ZstdCompressionDict(f"{dictionary} {IN_ORDER}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(
-            level=19, dict_data=zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            write_checksum=False, write_content_size=False, write_dict_id=False)
+            level=19, dict_data=content, write_checksum=False, write_content_size=False, write_dict_id=False)
+        known = dictionary.replace("\n", " ")
+        known += "0123456789-" * int(len(known) * MORE_DIGITS / 11)
+        self.shown = "".join(random.Random(7).sample(known, min(SHOWN, len(known))))
 
     def size(self, text: str) -> int:
-        return len(self.compressor.compress(text.encode("utf-8", "replace")))
+        return len(self.compressor.compress((self.shown + text).encode("utf-8", "replace")))
 
     def added(self, text: str, start: int, end: int) -> float:
-        """Marginal compressed bytes for each character of a span."""
-        before = text[max(0, start - CONTEXT):start]
-        return (self.size(before + text[start:end]) - self.size(before)) / (end - start)
+        """Marginal compressed bytes for each character of a span: after the
+        text before it or, if that explains the span better, after none."""
+        return min(self.size(before + text[start:end]) - self.size(before)
+                   for before in (text[max(0, start - CONTEXT):start], "")) / (end - start)
+
+    def novel(self, text: str, start: int, end: int) -> bool:
+        if len(SWITCH.findall(text, start, end)) >= MANY_SWITCHES:
+            least = NOVELTY_OF_MIXED
+        else:
+            least = NOVELTY_OF_LOWER if text[start:end].islower() else NOVELTY
+        return self.added(text, start, end) >= least
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
@@ -91,8 +112,7 @@ def novel_spans(judge: NoveltyJudge, text: str, rules: list[tuple[int, int, int]
             end = CANDIDATE.match(text, start).end()
             found[start] = 0
             if end - start >= LEAST_LENGTH and free(start, end):
-                mixed = len(SWITCH.findall(text, start, end)) >= LEAST_SWITCHES
-                found[start] = end if mixed and judge.added(text, start, end) >= NOVELTY else 0
+                found[start] = end if judge.novel(text, start, end) else 0
     return [(start, 3, end) for start, end in found.items() if end]
 
 
@@ -105,7 +125,7 @@ def find_secrets(docs: DataFrame, identifiers: str = "", column: str = "found")
     are exclusive, order is by start, then kind.  Null and empty texts have no
     spans.
     """
-    dictionary = f"{identifiers}\n{CODE}".encode()
+    dictionary = f"{identifiers}\n{CODE}"
 
     @F.pandas_udf(SPANS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -224,7 +224,7 @@ def test_secrets(spark):
 def test_secrets_in_unquoted_assignments_and_far_from_the_word():
     # Random strings made up for the test, not real credentials.
     noise = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=32))
-    judge = secret_scan.NoveltyJudge(secret_scan.CODE.encode())
+    judge = secret_scan.NoveltyJudge(secret_scan.CODE)
     for before in ("aws_secret_access_key=", "private_key=", "pwd=", "auth=", "auth:", "a key, auth: " + "so " * 15):
         for value in (noise, noise[:22] + "=="):
             text = f"{before}{value} ok"
@@ -232,6 +232,23 @@ def test_secrets_in_unquoted_assignments_and_far_from_the_word():
     assert secret_scan.novel_spans(judge, "auth " + "so " * 17 + noise, []) == []
 
 
+def test_the_compressor_tells_random_strings_from_names():
+    # Random strings made up for the test, not real credentials.
+    identifiers = "counter intelligence international theme preferences refresh header http-equiv"
+    judge = secret_scan.NoveltyJudge(f"{identifiers}\n{secret_scan.CODE}")
+    pick = random.Random(8)
+    expected = {string.ascii_uppercase + "234567": 0.98, string.ascii_letters: 0.95, string.ascii_uppercase: 0.98,
+                string.ascii_letters + string.digits: 0.95, "0123456789abcdef": 0.9, string.ascii_lowercase: 0.4}
+    for before in ("auth ", prose(71, 90) + " auth "):
+        for characters, share in expected.items():
+            values = ["".join(pick.choices(characters, k=20)) for _ in range(100)]
+            found = sum(secret_scan.novel_spans(judge, before + v, []) != [] for v in values)
+            assert found >= 100 * share, (characters, found)
+        for name in ("CounterIntelligence", "authentication_token_provider", "2024-01-15-10-22-33", "internationalization",
+                     "user.preferences.theme", "http-equiv-refresh-header", "1234567890123456"):
+            assert secret_scan.novel_spans(judge, before + name, []) == [], name
+
+
 def test_languages_and_their_mixture(spark):
     sounds = {"aa": "lo mi ra su te".split(), "bb": "grk zwt pflu schn ox".split()}
 
