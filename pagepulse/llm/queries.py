@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pagepulse.llm import (clusters, decontamination, inner_products, languages, mixing, neighbours,
                             personal_data, phrases, repeated_passages as repeats, secret_scan, simhash,
                             token_counts, toxicity)
-from pagepulse.llm.shared import fold, read_table, sampled, span_text
+from pagepulse.llm.shared import fold, read_table, sampled_each, span_text
 
 # Most labelled texts a classifier is fitted on; more rows hardly change it.
 TOXICITY_EXAMPLES = 8000
 TOXIC_FROM = 0.3
-LANGUAGE_EXAMPLES = 20_000
+EXAMPLES_OF_LANGUAGE = 3000
 CONTEXT_TOKENS = 2048
 
 
@@ -62,11 +62,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     doc_id, held_out, lang_pred, score, langs, shares.
 
     Learned from the documents outside fold 0 of 5 that name their language,
-    about ``LANGUAGE_EXAMPLES`` of them at most, picked by hash.
+    about ``EXAMPLES_OF_LANGUAGE`` of each language at most, picked by hash.
     """
     docs = read_table(spark, root, "documents")
     known = docs.where((fold("doc_id", 5) != 0) & F.col("lang").isNotNull())
-    picked = sampled(known, "doc_id", LANGUAGE_EXAMPLES)
+    picked = sampled_each(known, "doc_id", "lang", EXAMPLES_OF_LANGUAGE)
     return (languages.fit_languages(picked).identify(docs.select("doc_id", "text"))
             .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
                     F.col("language.lang").alias("lang_pred"), "language.score", "language.langs",

@@ -92,15 +92,20 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
             .select(*df.columns, F.shiftleft("_number", 40).bitwiseOR(F.col(name)).alias(name)))
 
 
-def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``df``, or all if there are fewer, picked by a
-    hash of ``key``: the same rows on every run."""
-    return df.where(F.shiftrightunsigned(F.xxhash64(key), 1) <= hash_limit(df.count(), most))
-
-
-def hash_limit(count: int, most: int) -> int:
-    """The 63-bit hash below which about ``most`` of ``count`` rows lie."""
-    return min((1 << 63) - 1, (most << 63) // max(count, 1))
+def sampled_each(df: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """About ``most`` rows for each value of ``group``, or all if it has fewer,
+    picked by a hash of ``key``: the same rows on every run.  Rows whose ``group``
+    is null are left out."""
+    named = unused_name(df, "value_"), unused_name(df, "limit_")
+    # Stored, so that Spark knows the size and need not shuffle the texts.
+    limits = stored(df.groupBy(group).count().select(F.col(group).alias(named[0]), hash_limit(F.col("count"), most).alias(named[1])))
+    picked = F.shiftrightunsigned(F.xxhash64(key), 1) <= F.col(named[1])
+    return df.join(limits, (F.col(group) == F.col(named[0])) & picked).select(df.columns)
+
+
+def hash_limit(count: Column, most: int) -> Column:
+    """The 63-bit hash (a double) below which about ``most`` of ``count`` rows lie."""
+    return F.least(F.lit(1.0), F.lit(float(most)) / count) * F.lit(2.0 ** 63)
 
 
 def span_frame(found: Iterable[tuple[list, list]], kinds: Sequence[str]) -> pd.DataFrame:

@@ -327,11 +327,15 @@ def test_row_keys_of_files_and_of_other_rows(spark, tmp_path):
         assert first == {(r.row, r.doc_id) for r in keyed.where("row >= 0").select("row", "doc_id").collect()}
 
 
-def test_samples_of_huge_tables_are_not_empty(spark):
-    for count in (1, 10 ** 4, 10 ** 9, 10 ** 12, 10 ** 15):
-        assert abs(shared.hash_limit(count, 10_000) / 2 ** 63 * count - min(count, 10_000)) < 1
-    table = spark.range(20_000)
-    assert shared.sampled(table, "id", 30_000).count() == 20_000 and 1700 < shared.sampled(table, "id", 2000).count() < 2300
+def test_samples_hold_rare_values_and_are_not_empty_in_huge_tables(spark):
+    counts = spark.createDataFrame([(10 ** k,) for k in range(16)], "n long")
+    for n, limit in counts.select("n", shared.hash_limit(counts["n"], 10_000)).collect():
+        assert abs(limit / 2 ** 63 * n - min(n, 10_000)) < 1
+    table = spark.range(20_000).selectExpr("id", "case when id < 5 then 'rare' when id < 30 then null else 'common' end as lang", "1 as limit_")
+    picked = shared.sampled_each(table, "id", "lang", 2000)
+    found = {r.lang: r["count"] for r in picked.groupBy("lang").count().collect()}
+    assert picked.columns == table.columns and set(found) == {"rare", "common"}
+    assert found["rare"] == 5 and 1700 < found["common"] < 2300
 
 
 def test_pipeline_keeps_the_columns(spark, tmp_path):
