@@ -21,6 +21,9 @@ from pagepulse.llm.shared import read_table, remove_table, stored, temporary_tab
 # Rows sent to a Python worker at once.  Texts are long, and each of an
 # executor's workers holds such a batch several times over.
 BATCH_ROWS = 2000
+# Words of the shortest benchmark item whose repeat costs a document its place.
+# Answers such as "yes" or a name occur in countless clean texts.
+LEAST_LEAK_WORDS = 5
 
 
 def with_small_batches(stage: Callable) -> Callable:
@@ -63,10 +66,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @with_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage, with or without an id."""
+    """Documents that repeat no benchmark passage of ``LEAST_LEAK_WORDS`` words or
+    more, with or without an id."""
     row = unused_name(docs, "row")
     keyed = with_row_key(docs, row)
-    found = decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), row)
+    found = decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), row,
+                                         least_words=LEAST_LEAK_WORDS)
     return without_rows(keyed, found.select(row).distinct(), row)
 
 

@@ -185,18 +185,20 @@ def seed_filter(benchmark_seeds: DataFrame) -> bytes:
     return filled.tobytes()
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", item_key: str = "item_id") -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", item_key: str = "item_id",
+                 least_words: int = 1) -> DataFrame:
     """The benchmark items that each text repeats: one row (doc_key, item_key)
     for each such pair, none for clean texts.
 
     Keys are integers and both sides have a string ``text``.  An item of fewer
     than ``WINDOW`` words must agree over its whole length, in four words of five
     too, so one of up to four words is found wherever its words occur in a row.
+    Items of fewer than ``least_words`` words are left out.
     Items and texts that are null or have no words match nothing.
     """
     # Items that share a passage also share its seeds: each passage is verified once.
     passage = ["seed", "around", "total"]
-    items = stored(seeds(benchmark.where(F.col(item_key).isNotNull()), item_key)
+    items = stored(seeds(benchmark.where(F.col(item_key).isNotNull()), item_key).where(F.col("total") >= least_words)
                    .select("id", *passage, F.xxhash64(*passage).alias("passage")))
     passages = items.dropDuplicates(["passage"]).select("passage", "seed", "total", F.col("around").alias("right"))
     lengths = [row.total for row in items.where(F.col("total") < WINDOW).select("total").distinct().collect()]

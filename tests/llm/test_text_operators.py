@@ -313,7 +313,7 @@ def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, table, str(tmp_path))
     assert {tuple(r) for r in kept.collect()} == {(None, one), (3, two), (7, three), (None, leak)} and kept.count() == 4
-    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, leak), (2, WORDS[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path)).count() == 3
 
 
