@@ -3,6 +3,8 @@ users active in an hour.  Values enter as literals, never as SQL text."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +100,9 @@ LOOKUP_QUESTIONS = ("category_b_1", "category_b_2", "category_b_3", "category_b_
 REPORT_QUESTIONS = ("category_a_1", "category_a_2", "category_a_3")
 
 
-def parse_lookup_requests(requests: DataFrame) -> DataFrame:
-    """Validate and type the raw parameter of each request.
+def parse_lookup_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Validate and type the raw parameter of each request.  ``keep`` names
+    further columns to return.
 
     Ids must be 1 to 18 ASCII digits, nothing else; a domain is taken as
     typed; an hour label is valid when the text before its first ``:``,
@@ -122,6 +125,7 @@ def parse_lookup_requests(requests: DataFrame) -> DataFrame:
         F.when(valid & (q == "category_b_3"), p).alias("domain"),
         F.when(valid & (q == "category_b_4"), p.cast("bigint")).alias("page_id"),
         F.when(valid & (q == "category_b_5"), hour_val).alias("hour"),
+        *keep,
     )
 
 

@@ -37,3 +37,16 @@ def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], Non
         if query.exception() is not None:
             raise query.exception()
     return query
+
+
+def append_to_folder(rows: DataFrame, out: str, checkpoint: str, name: str, until_done: bool = True):
+    """Append the final rows of a stream to a Parquet folder.  Its log makes the
+    output exactly-once across restarts."""
+    writer = (rows.writeStream.queryName(name).outputMode("append").format("parquet")
+              .option("path", out).option("checkpointLocation", checkpoint))
+    if until_done:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if until_done:
+        query.awaitTermination()
+    return query
