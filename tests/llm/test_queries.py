@@ -1,5 +1,6 @@
-"""The ready-made runs over stored tables: every column of each is compared
-with a plain version.  Texts, names, addresses and secrets are made up."""
+"""The ready-made runs over stored tables, compared with plain versions.  Learned
+scores and neighbours are only checked for range, order and number of rows.
+Texts, names, addresses and secrets are made up."""
 
 import hashlib
 import math
