@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.functions import time as TF
-from pagepulse.operators import cleaning, profiles, reports, sessions, sketches
+from pagepulse.operators import cleaning, profiles, reports, sessions, shifts, sketches
 from pagepulse.operators.cleaning import DEFAULT_EXCLUDED_PREFIXES
 from pagepulse.sources.tables import read_feed_captures, read_page_creations
 
@@ -148,6 +148,11 @@ def domains_created_together(spark: SparkSession, root: str) -> DataFrame:
     return profiles.domains_created_together(clean_events(spark, root))
 
 
+def domain_activity_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates from which a domain got more or fewer pages a day for good."""
+    return shifts.domain_activity_shifts(clean_events(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the input tables registered as views under
 # their names.  Hour buckets, dates and hours are computed from epoch
