@@ -1,11 +1,10 @@
 """Removal of passages that occur more than once, within or across texts.
 
-A passage is any string of ``LENGTH`` bytes.  Positions get ranks by prefix
-doubling: the rank of a string comes from the ranks of its two halves, at
-growing offsets, and positions whose rank is unique are dropped before the next
-length.  To keep the first round small, a passage enters it with one position
-only, that of the smallest rank among its prefixes of ``PREFIX`` bytes.  Copies
-of a passage always enter with the same prefix.
+A passage is any string of ``LENGTH`` bytes.  Ranking every position of every
+text by prefix doubling would shuffle about a hundred times the size of the
+texts.  Here Spark compares one position for each passage: that of the smallest
+rank among its prefixes of ``PREFIX`` bytes.  These ranks are hashes, made by
+doubling inside each text.  Copies of a passage always get the same prefix.
 
 Neighbouring passages mostly share that position, and are handled as one block.
 If a whole block occurs elsewhere, all its passages are repeated.  Where blocks
