@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse import schema as S
+from pagepulse.functions import time as TF
+from pagepulse.operators import cleaning
 from pagepulse.plans import tables
 from pagepulse.session import dataset_root
 from pagepulse.sinks import tables as ST
@@ -32,13 +33,29 @@ def _write_tables(records: DataFrame, out: str) -> None:
         ST.write_lookup(records, out, name, tables.RECORDS_BATCH, replace_all=True)
 
 
-def _effect(spark: SparkSession, out: str, label: str, kept: DataFrame) -> DataFrame:
-    """One row: how the stored table ``label`` differs from one built of ``kept``."""
+def _written_by(stored: DataFrame, label: str, user_ids: Sequence[int], changed: DataFrame) -> DataFrame:
+    """The effect on a table whose rows name their user: all rows of ``user_ids``
+    go, but for the number in ``changed``."""
+    erased = stored.agg(F.count("*").alias("rows_before"), F.count_if(F.col("user_id").isin(*user_ids)).alias("erased"))
+    return erased.crossJoin(changed).select(F.lit(label).alias("table_name"), "rows_before",
+                                            (F.col("erased") - F.col("rows_changed")).alias("rows_removed"), "rows_changed")
+
+
+def _effect(spark: SparkSession, out: str, label: str, kept: DataFrame, user_ids: Sequence[int]) -> DataFrame:
+    """One row: how the stored table ``label`` differs from one built of
+    ``kept``, the records without ``user_ids``."""
     name, keys = ERASED_TABLES[label]
-    stored, after = ((ST.read_facts(spark, out), ST.fact_rows(kept)) if name == ST.FACTS
-                     else (ST.read_lookup(spark, out, name), ST.lookup_rows(kept, name)))
-    columns = S.PAGE_EVENT_COLUMNS if name == ST.FACTS else stored.columns
-    values = F.struct(*columns)
+    if name == ST.FACTS:
+        stored = ST.read_facts(spark, out)
+        # An event stays, changed, if another user's copy of its message does.
+        copies = (cleaning.passing_rows(kept).withColumn("hour_start", TF.hour_start("event_ts")).select(*keys)
+                  .join(stored.where(F.col("user_id").isin(*user_ids)).select(*keys), keys, "left_semi").distinct())
+        return _written_by(stored, label, user_ids, copies.agg(F.count("*").alias("rows_changed")))
+    stored = ST.read_lookup(spark, out, name)
+    if "user_id" in keys:
+        return _written_by(stored, label, user_ids, spark.range(1).select(F.lit(0).cast("long").alias("rows_changed")))
+    after = ST.lookup_rows(kept, name)
+    values = F.struct(*stored.columns)
     both = (stored.select(*keys, values.alias("old"))
             .join(after.select(*keys, values.alias("new")), keys, "left"))
     return both.agg(F.lit(label).alias("table_name"), F.count("*").alias("rows_before"),
@@ -55,7 +72,7 @@ def erase_users(spark: SparkSession, out: str, records: DataFrame, user_ids: Seq
     gone from storage.  Returns what changed, one row for each table.
     """
     kept = records.where(F.col("user_id").isNull() | ~F.col("user_id").isin(*user_ids))
-    effects = functools.reduce(DataFrame.unionByName, [_effect(spark, out, label, kept) for label in ERASED_TABLES])
+    effects = functools.reduce(DataFrame.unionByName, [_effect(spark, out, label, kept, user_ids) for label in ERASED_TABLES])
     # Six rows, computed before the old files go.
     found = spark.createDataFrame(effects.collect(), effects.schema)
     _write_tables(kept, out)
