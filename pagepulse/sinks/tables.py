stream_hourly_counts: sort events once and hold no copy of a batch

Symptom: Each micro-batch was copied into executor memory as a whole, and its events were sorted twice before they were stored, so CPU time and memory grew with the batch.
Evidence: At 10 times sf0.1, building the copy took about a quarter of the CPU time; the write plan had a second sort by date, hour and message right after the first by hour and message.
Fix: Events are grouped by date, hour and message, which is the order of their files. The hours to recount are read from the files just written, so the batch needs no copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 384 -> 319 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1126 -> 885 s, shuffle 4.89 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 5.55 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 151 MB; with hot keys, at 1 GB of input CPU 367 -> 325 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 0.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -109,10 +109,11 @@ def fact_rows(records: DataFrame) -> DataFrame:
         rows = rows.withColumn("frame_seq", F.lit(None).cast("long"))
     if "hour_start" not in rows.columns:
         rows = rows.withColumn("hour_start", TF.hour_start("event_ts"))
-    reduced = latest_per_key(rows, ["hour_start", "message_id"], FACT_ORDER,
-                             [c for c in FACT_ORDER if c not in ("hour_start", "message_id")])
-    return (reduced.withColumn("event_date", TF.utc_date("event_ts"))
-                   .withColumn("day", TF.utc_day_of_month("event_ts"))
+    # The hour gives the date.  With the date first, the rows leave the aggregate in
+    # the order of the files and are not sorted again to be written.
+    reduced = latest_per_key(rows.withColumn("event_date", TF.utc_date("hour_start")),
+                             ["event_date", "hour_start", "message_id"], FACT_ORDER, FACT_ORDER)
+    return (reduced.withColumn("day", TF.utc_day_of_month("event_ts"))
                    .withColumn("hour", TF.utc_hour("event_ts")))
 
 

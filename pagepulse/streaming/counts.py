@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from pagepulse import schema as S
 from pagepulse.functions import time as TF
-from pagepulse.operators.cleaning import passing_rows
 from pagepulse.plans.events import CLEAN_EVENTS_CTE_SQL
 from pagepulse.session import dataset_root, stream_checkpoint
 from pagepulse.sinks import tables as ST
@@ -37,30 +36,27 @@ COUNTS_STORED = T.StructType([
 def recount_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     """Fold one micro-batch of records into the stored hourly counts."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        ST.write_facts(batch, out, batch_id)
-        # The hour buckets a batch touches span its event times: at most 24
-        # per calendar day, a short list that becomes scan filters.
-        hours = [r[0] for r in passing_rows(batch)
-                 .select(TF.hour_start("event_ts").alias("hour_start")).distinct().collect()]
-        if not hours:
-            return
-        facts = ST.read_facts_on_hours(spark, out, hours)
-        counts = facts.groupBy("hour_start", "domain").agg(
-            F.count(F.lit(1)).alias("num_messages"),
-            F.count_if(F.col("user_is_bot")).alias("created_by_bots"))
-        result = counts.select(
-            F.col("hour_start").alias("window_start"),
-            (F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1))).alias("window_end"),
-            "domain", "num_messages", "created_by_bots",
-            F.floor(F.unix_micros("hour_start") / TF.MICROS_PER_HOUR).cast("long").alias(WINDOW_KEY))
-        (result.write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(WINDOW_KEY)
-               .parquet(out + "/hourly_counts"))
-    finally:
-        batch.unpersist()
+    ST.write_facts(batch, out, batch_id)
+    # The hour buckets a batch touches span its event times: at most 24
+    # per calendar day, a short list that becomes scan filters.  They are read
+    # from the sorted files just written, so no copy of the batch is held.
+    written = ST.read_facts(spark, out, batches=(batch_id, batch_id))
+    hours = [r[0] for r in written.select("hour_start").distinct().collect()]
+    if not hours:
+        return
+    facts = ST.read_facts_on_hours(spark, out, hours)
+    counts = facts.groupBy("hour_start", "domain").agg(
+        F.count(F.lit(1)).alias("num_messages"),
+        F.count_if(F.col("user_is_bot")).alias("created_by_bots"))
+    result = counts.select(
+        F.col("hour_start").alias("window_start"),
+        (F.col("hour_start") + F.make_dt_interval(F.lit(0), F.lit(1))).alias("window_end"),
+        "domain", "num_messages", "created_by_bots",
+        F.floor(F.unix_micros("hour_start") / TF.MICROS_PER_HOUR).cast("long").alias(WINDOW_KEY))
+    (result.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(WINDOW_KEY)
+           .parquet(out + "/hourly_counts"))
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
